@@ -53,3 +53,87 @@ product_per_country_literal_unknown = _table("product_per_country", literal_unkn
 product_per_country_literal_unknown.__name__ = "product_per_country_literal_unknown"
 
 ENTITIES = BY_NAME
+
+
+# Sales reports over a full build -----------------------------------------------
+
+from quayside.plans import approx as _approx  # noqa: E402
+from quayside.plans import reports as _reports  # noqa: E402
+
+
+def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units, orders and lines per normalised customer country."""
+    b = full_build(spark, root)
+    return _reports.revenue_by_country(b.gold_fact_order_details, b.gold_dim_customers)
+
+
+def revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units and orders per product."""
+    b = full_build(spark, root)
+    return _reports.revenue_by_product(b.gold_fact_order_details, b.gold_dim_products)
+
+
+def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units and products per category name."""
+    b = full_build(spark, root)
+    return _reports.revenue_by_category(b.gold_fact_order_details, b.gold_dim_products)
+
+
+def revenue_by_shipper(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders and lines per shipper."""
+    b = full_build(spark, root)
+    return _reports.revenue_by_shipper(b.gold_fact_order_details, b.gold_dim_shippers)
+
+
+def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders and units per month of the order date."""
+    b = full_build(spark, root)
+    return _reports.monthly_revenue(b.gold_fact_order_details, b.silver_orders)
+
+
+def top_products_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """The five best-selling products by revenue in each country."""
+    b = full_build(spark, root)
+    return _reports.top_products_per_country(b.gold_fact_order_details, b.gold_dim_customers, b.gold_dim_products)
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, revenue, average order value and first and last order per customer."""
+    b = full_build(spark, root)
+    return _reports.customer_lifetime_value(b.gold_fact_order_details, b.silver_orders, b.gold_dim_customers)
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and units per number of distinct products in an order."""
+    b = full_build(spark, root)
+    return _reports.basket_size_distribution(b.gold_fact_order_details)
+
+
+def product_pairs_in_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought together in at least two orders, with support counts."""
+    b = full_build(spark, root)
+    return _reports.product_pairs_in_orders(b.silver_order_details)
+
+
+def repeat_customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per first-order month and the share who came back later."""
+    b = full_build(spark, root)
+    return _reports.repeat_customer_cohorts(b.silver_orders)
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct ordering customers per country."""
+    b = full_build(spark, root)
+    return _approx.approx_distinct_customers_by_country(b.gold_fact_order_details, b.gold_dim_customers)
+
+
+def approx_order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value."""
+    b = full_build(spark, root)
+    return _approx.approx_order_value_percentiles(b.gold_fact_order_details)
+
+
+def approx_heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products on at least 1% of current order lines."""
+    b = full_build(spark, root)
+    return _approx.approx_heavy_hitter_products(b.silver_order_details)
