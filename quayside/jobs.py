@@ -137,3 +137,104 @@ def approx_heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
     """Products on at least 1% of current order lines."""
     b = full_build(spark, root)
     return _approx.approx_heavy_hitter_products(b.silver_order_details)
+
+
+# Monitors and history ----------------------------------------------------------
+
+from quayside.plans import history as _history  # noqa: E402
+from quayside.plans import monitors as _monitors  # noqa: E402
+
+
+def _bronze_by_table(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {f"bronze_{name}": df for name, df in raw_bronze(spark, root).items()}
+
+
+def high_water_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Greatest change time held by each bronze table."""
+    return _monitors.high_water_marks(spark, _bronze_by_table(spark, root))
+
+
+def daily_change_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, new keys and updates landed per table and nightly run."""
+    return _monitors.daily_change_volume(_bronze_by_table(spark, root))
+
+
+def replayed_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated rows per bronze table, from batches loaded twice."""
+    return _monitors.replayed_duplicate_rows(_bronze_by_table(spark, root))
+
+
+def null_business_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze rows without a business key, per table."""
+    return _monitors.null_business_keys(_bronze_by_table(spark, root))
+
+
+def unextractable_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the strict change-time extraction can never pick up."""
+    return _monitors.unextractable_changes(_bronze_by_table(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Versions landed after the nightly run that was due to extract them."""
+    return _monitors.late_arrivals(_bronze_by_table(spark, root))
+
+
+def missed_silver_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes an incremental silver run skips by comparing with its own run time."""
+    return _monitors.missed_silver_changes(_bronze_by_table(spark, root))
+
+
+def key_version_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many keys have each number of distinct versions."""
+    return _monitors.key_version_counts(_bronze_by_table(spark, root))
+
+
+def same_time_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys whose latest change time is shared by differing versions."""
+    return _monitors.same_time_conflicts(_bronze_by_table(spark, root))
+
+
+def country_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Country values differing only in case or surrounding white space."""
+    return _monitors.country_spelling_variants(full_build(spark, root).silver_customers)
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Current rows pointing at keys with no current row."""
+    b = full_build(spark, root)
+    return _monitors.orphan_references({name: b.table(name) for name in _SILVER_NAMES})
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The 27 column checks over the silver and gold tables of a full build."""
+    b = full_build(spark, root)
+    return _monitors.quality_report({name: b.table(name) for name in _monitors.QUALITY_CHECKS})
+
+
+def customers_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's state as known at the end of 2024-09-30."""
+    return _history.customers_as_of(raw_bronze(spark, root)["customers"])
+
+
+def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct customer version with its validity interval."""
+    return _history.customer_history_scd2(raw_bronze(spark, root)["customers"])
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Price changes per product with the relative change."""
+    return _history.product_price_history(raw_bronze(spark, root)["products"])
+
+
+def order_line_price_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Current order lines valued at the price in force when they last changed."""
+    bronze = raw_bronze(spark, root)
+    return _history.order_line_price_as_of(bronze["order_details"], bronze["products"])
+
+
+def order_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Orders changed after creation: versions and what moved."""
+    return _history.order_revisions(raw_bronze(spark, root)["orders"])
+
+
+_SILVER_NAMES = [e.silver_table for e in ALL]
