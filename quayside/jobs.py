@@ -238,3 +238,79 @@ def order_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 _SILVER_NAMES = [e.silver_table for e in ALL]
+
+
+# Incremental runs ------------------------------------------------------------------
+
+from quayside.entities import CUSTOMERS as _CUSTOMERS  # noqa: E402
+from quayside.plans import replay as _replay  # noqa: E402
+from quayside.plans.silver import DEFAULT_RUN_TS as _DEFAULT_RUN_TS  # noqa: E402
+from quayside.plans.warehouse import BATCH_CURSOR, Warehouse, new_warehouse_dir  # noqa: E402
+
+
+def _fresh_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, new_warehouse_dir(spark))
+
+
+def silver_customers_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Customers after two nightly silver runs comparing change time with silver's own run time."""
+    bronze = raw_bronze(spark, root)["customers"]
+    return _replay.replay_silver(_fresh_warehouse(spark), _CUSTOMERS, bronze)
+
+
+def silver_customers_batch_cursor(spark: SparkSession, root: str) -> DataFrame:
+    """Customers after two nightly runs where night 2 takes the newly landed batch."""
+    bronze = raw_bronze(spark, root)["customers"]
+    return _replay.replay_silver(_fresh_warehouse(spark), _CUSTOMERS, bronze, cursor=BATCH_CURSOR)
+
+
+def gold_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after a full build and one incremental night (changed lines only)."""
+    return _replay.replay_fact(_fresh_warehouse(spark), raw_bronze(spark, root))
+
+
+def gold_fact_order_scope(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after a full build and one night re-measuring whole touched orders."""
+    return _replay.replay_fact(_fresh_warehouse(spark), raw_bronze(spark, root), order_scope=True)
+
+
+def fact_grain_check(spark: SparkSession, root: str) -> DataFrame:
+    """(order, product) pairs held by more than one fact row after an incremental night."""
+    return _monitors.fact_grain_check(gold_fact_incremental(spark, root))
+
+
+def replay_nightly_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Silver order lines after replaying every night of 2024 in order."""
+    bronze = raw_bronze(spark, root)
+    return _replay.replay_nightly_runs(_fresh_warehouse(spark), bronze["products"], bronze["order_details"])
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """A full nightly refresh of a new warehouse; returns its quality checks."""
+    wh = _fresh_warehouse(spark)
+    return wh.refresh(raw_bronze(spark, root), _DEFAULT_RUN_TS)
+
+
+# Landing lines -------------------------------------------------------------------
+
+from quayside.entities import ORDER_DETAILS as _ORDER_DETAILS  # noqa: E402
+from quayside.sources import landing as _landing  # noqa: E402
+
+
+def load_landing_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Valid order-line export lines parsed with the declared schema."""
+    use_warehouse_time_zone(spark)
+    classified = _landing.classify_lines(RawZone(spark, root).landing_lines())
+    return _landing.parse_valid_lines(classified, _ORDER_DETAILS)
+
+
+def quarantine_landing_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Export lines that do not parse under their entity's declared schema."""
+    use_warehouse_time_zone(spark)
+    return _landing.quarantined_lines(_landing.classify_lines(RawZone(spark, root).landing_lines()))
+
+
+def landing_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed export file: lines, blank, quarantined and valid."""
+    use_warehouse_time_zone(spark)
+    return _landing.load_report(_landing.classify_lines(RawZone(spark, root).landing_lines()))

@@ -100,8 +100,9 @@ def resolve_latest(log: DataFrame, keys: Sequence[str], run_col: str = AUDIT_UPD
 
     Each committed run holds the rows it upserted, stamped with its run
     time. A fully keyed row's current version is the one of its latest
-    run, created at its first run; rows with a NULL key never matched and
-    all stay. This equals applying the runs' upserts one after another.
+    run, keeping the earliest ``audit_created_at`` of its versions; rows
+    with a NULL key never matched and all stay. This equals applying the
+    runs' upserts one after another.
     """
     keys = list(keys)
     rest = [c for c in log.columns if c not in keys and c not in (run_col, AUDIT_CREATED)]
@@ -109,7 +110,7 @@ def resolve_latest(log: DataFrame, keys: Sequence[str], run_col: str = AUDIT_UPD
     unkeyed = log.where(~_all_present(keys))
     latest = keyed.groupBy(*keys).agg(
         F.max(F.struct(F.col(run_col), *[F.col(c) for c in rest])).alias("_latest"),
-        F.min(run_col).alias("_first"),
+        F.min(AUDIT_CREATED).alias("_first"),
     )
     resolved = latest.select(
         *keys,

@@ -277,9 +277,11 @@ QUALITY_CHECKS: dict[str, list[tuple[str, str]]] = {
 }
 
 
-def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+def quality_report(
+    tables: Mapping[str, DataFrame], checks: Mapping[str, list[tuple[str, str]]] = QUALITY_CHECKS
+) -> DataFrame:
     """The 27 post-build checks: failures per check and whether it passed."""
-    return run_checks(tables, QUALITY_CHECKS)
+    return run_checks(tables, checks)
 
 
 def fact_grain_check(fact: DataFrame) -> DataFrame:

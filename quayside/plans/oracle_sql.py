@@ -12,7 +12,7 @@ from quayside.entities import ALL, CATEGORIES, CUSTOMERS, ORDER_DETAILS, ORDERS,
 RUN_TS_SQL = "TIMESTAMPTZ '2025-01-01 01:00:00+00'"
 
 
-def _latest_sql(entity: Entity, source: str | None = None) -> str:
+def latest_sql(entity: Entity, source: str | None = None) -> str:
     cols = ", ".join(entity.columns)
     order = ", ".join(f"{c} DESC NULLS LAST" for c in ["updated_at", *entity.tie_columns])
     src = source or entity.bronze_table
@@ -24,7 +24,7 @@ def _latest_sql(entity: Entity, source: str | None = None) -> str:
 
 def silver_sql(entity: Entity) -> str:
     renamed = ", ".join(f"{a} AS {b}" for a, b in entity.renames)
-    body = f"SELECT {renamed} FROM ({_latest_sql(entity)})"
+    body = f"SELECT {renamed} FROM ({latest_sql(entity)})"
     if entity is ORDER_DETAILS:
         return (
             f"SELECT l.*, p.nmb_price AS mtr_product_price, {RUN_TS_SQL} AS audit_created_at, "
@@ -79,7 +79,12 @@ _ALLOCATED = (
 )
 
 
-def fact_sql(lines: str = "silver_order_details", orders: str = "silver_orders", literal_unknown: bool = False) -> str:
+def fact_sql(
+    lines: str = "silver_order_details",
+    orders: str = "silver_orders",
+    literal_unknown: bool = False,
+    run_ts: str = RUN_TS_SQL,
+) -> str:
     def fk(expr: str) -> str:
         if literal_unknown:
             return f"CASE WHEN {expr} IS NULL THEN '-1' ELSE {_h(f'CAST({expr} AS VARCHAR)')} END"
@@ -102,7 +107,7 @@ SELECT d.code_order AS dd_code_order,
        om.total AS mtr_order_total_value,
        CAST({_ALLOCATED} AS DECIMAL(38,9)) AS mtr_order_total_value_allocated,
        om.items AS mtr_items_per_order,
-       {RUN_TS_SQL} AS audit_created_at, {RUN_TS_SQL} AS audit_updated_at
+       {run_ts} AS audit_created_at, {run_ts} AS audit_updated_at
 FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY code_order, code_product
       ORDER BY code_order_detail DESC NULLS LAST) rn FROM {lines}) WHERE rn = 1) d
 LEFT JOIN (SELECT * FROM {orders} WHERE code_order IS NOT NULL) o ON d.code_order = o.code_order

@@ -5,7 +5,7 @@ upsert delta), optionally partitioned inside (bronze by day of creation).
 Spark writes ``_SUCCESS`` when a run's write commits; readers only see
 committed runs, so a failed or interrupted run leaves the table as it was,
 and rerunning the same run id overwrites exactly that run's folder. A run
-marked as a base (``_BASE``) replaces every earlier run, which is how a
+marked as a base (its id ends in ``-base``) replaces every earlier run, which is how a
 compaction swaps in a rewritten table atomically while the old runs stay
 readable until it completes.
 
@@ -25,7 +25,10 @@ from quayside.functions.time import UTC
 
 RUN_PREFIX = "run="
 COMMITTED = "_SUCCESS"
-BASE = "_BASE"
+# A run id ending in this suffix is a base: it replaces every earlier run.
+# The flag is part of the folder name, so the base takes effect at the same
+# instant its write commits.
+BASE_SUFFIX = "-base"
 
 
 def run_id(run_ts: dt.datetime) -> str:
@@ -36,7 +39,7 @@ def run_id(run_ts: dt.datetime) -> str:
 
 
 def run_time(rid: str) -> dt.datetime:
-    return dt.datetime.strptime(rid, "%Y%m%dT%H%M%S%f").replace(tzinfo=UTC)
+    return dt.datetime.strptime(rid[:22], "%Y%m%dT%H%M%S%f").replace(tzinfo=UTC)
 
 
 class RunLogTable:
@@ -46,6 +49,7 @@ class RunLogTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
+        self._listed: list[str] | None = None
 
     # Hadoop FileSystem access -------------------------------------------------
     def _fs_path(self, path: str):
@@ -57,15 +61,24 @@ class RunLogTable:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
-    def _touch(self, path: str) -> None:
-        fs, p = self._fs_path(path)
-        fs.create(p, True).close()
-
     def run_dir(self, rid: str) -> str:
         return f"{self.path}/{RUN_PREFIX}{rid}"
 
-    def committed_runs(self) -> list[str]:
-        """Ids of committed runs from the latest base on, in run order."""
+    def committed_runs(self, before: str | None = None) -> list[str]:
+        """Ids of committed runs from the latest base on, in run order.
+
+        With ``before``, only runs that sort before that run id count, so a
+        rerun of a run sees the table as it was before its first attempt.
+        """
+        if self._listed is None:
+            self._listed = self._list_committed()
+        runs = self._listed if before is None else [r for r in self._listed if r < before]
+        bases = [r for r in runs if r.endswith(BASE_SUFFIX)]
+        if bases:
+            runs = [r for r in runs if r >= bases[-1]]
+        return list(runs)
+
+    def _list_committed(self) -> list[str]:
         fs, p = self._fs_path(self.path)
         if not fs.exists(p):
             return []
@@ -77,24 +90,42 @@ class RunLogTable:
                 if self._exists(f"{self.run_dir(rid)}/{COMMITTED}"):
                     runs.append(rid)
         runs.sort()
-        bases = [r for r in runs if self._exists(f"{self.run_dir(r)}/{BASE}")]
-        if bases:
-            runs = [r for r in runs if r >= bases[-1]]
         return runs
 
     def is_committed(self, rid: str) -> bool:
         return rid in self.committed_runs()
 
     # Writing --------------------------------------------------------------------
-    def commit(self, rid: str, df: DataFrame, cluster_by: Sequence[str] = (), base: bool = False) -> None:
-        """Write ``df`` as run ``rid``, replacing an earlier attempt of that run."""
+    def commit(self, rid: str, df: DataFrame, cluster_by: Sequence[str] = (), base: bool = False) -> str:
+        """Write ``df`` as run ``rid``, replacing an earlier attempt of that run.
+
+        With ``base`` the run replaces all earlier runs once committed.
+        Returns the committed run id.
+        """
+        if base:
+            rid = f"{rid}{BASE_SUFFIX}"
         out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
         writer = out.write.mode("overwrite").option("compression", "zstd")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.run_dir(rid))
-        if base:
-            self._touch(f"{self.run_dir(rid)}/{BASE}")
+        if self._listed is not None:
+            self._listed = sorted(set(self._listed) | {rid})
+        return rid
+
+    def unfinished_runs(self) -> list[str]:
+        """Run folders whose write never committed (a stopped or failed run)."""
+        fs, p = self._fs_path(self.path)
+        if not fs.exists(p):
+            return []
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(RUN_PREFIX):
+                rid = name[len(RUN_PREFIX):]
+                if not self._exists(f"{self.run_dir(rid)}/{COMMITTED}"):
+                    out.append(rid)
+        return sorted(out)
 
     # Reading --------------------------------------------------------------------
     def read(self, runs: Sequence[str] | None = None) -> DataFrame | None:
