@@ -314,3 +314,16 @@ def landing_load_report(spark: SparkSession, root: str) -> DataFrame:
     """Per landed export file: lines, blank, quarantined and valid."""
     use_warehouse_time_zone(spark)
     return _landing.load_report(_landing.classify_lines(RawZone(spark, root).landing_lines()))
+
+
+# Maintenance -------------------------------------------------------------------------
+
+from quayside.plans import maintenance as _maintenance  # noqa: E402
+from quayside.plans.ingest import bronze_table as _bronze_table  # noqa: E402
+
+
+def compact_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """bronze_order_details rewritten without repeated rows, by creation day."""
+    bronze = raw_bronze(spark, root)["order_details"]
+    table = _bronze_table(spark, f"{new_warehouse_dir(spark, 'compaction')}/bronze_order_details")
+    return _maintenance.compact_bronze(bronze, _ORDER_DETAILS, table, _DEFAULT_RUN_TS)

@@ -104,7 +104,14 @@ class RunLogTable:
         """
         if base:
             rid = f"{rid}{BASE_SUFFIX}"
-        out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
+        if self.partition_by:
+            # Range-partition on (partition columns, cluster columns): each task
+            # writes a contiguous slice of days, so files stay few, and a day
+            # holding many rows still splits across tasks by the cluster order.
+            order = [*self.partition_by, *cluster_by]
+            out = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        else:
+            out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
         writer = out.write.mode("overwrite").option("compression", "zstd")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
