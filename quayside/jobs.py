@@ -327,3 +327,51 @@ def compact_bronze(spark: SparkSession, root: str) -> DataFrame:
     bronze = raw_bronze(spark, root)["order_details"]
     table = _bronze_table(spark, f"{new_warehouse_dir(spark, 'compaction')}/bronze_order_details")
     return _maintenance.compact_bronze(bronze, _ORDER_DETAILS, table, _DEFAULT_RUN_TS)
+
+
+# Streaming ---------------------------------------------------------------------------
+
+from quayside.entities import ORDERS as _ORDERS  # noqa: E402
+from quayside.sources.tables import RunLogTable as _RunLogTable  # noqa: E402
+from quayside.streaming import jobs as _streams  # noqa: E402
+
+
+def stream_landing_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Landing lines streamed into bronze order lines, bad lines quarantined."""
+    use_warehouse_time_zone(spark)
+    base = new_warehouse_dir(spark, "stream")
+    lines = RawZone(spark, root).stream("landing_lines", _streams.LANDING_SCHEMA)
+    return _streams.stream_landing_to_bronze(
+        lines,
+        _RunLogTable(
+            spark, f"{base}/bronze_order_details", partition_by=["created_day"], schema=_streams.LANDED_BRONZE_SCHEMA
+        ),
+        _RunLogTable(spark, f"{base}/quarantine_landing_lines", schema=_streams.QUARANTINE_SCHEMA),
+        f"{base}/_checkpoint",
+    )
+
+
+def stream_silver_order_details(spark: SparkSession, root: str) -> DataFrame:
+    """Current order lines kept up to date from streamed bronze versions."""
+    use_warehouse_time_zone(spark)
+    base = new_warehouse_dir(spark, "stream")
+    bronze = RawZone(spark, root).stream(_ORDER_DETAILS.bronze_table, _ORDER_DETAILS.bronze_schema)
+    return _streams.stream_silver_order_details(
+        bronze, _RunLogTable(spark, f"{base}/silver_order_details", schema=_ORDER_DETAILS.schema), f"{base}/_checkpoint"
+    )
+
+
+def stream_hourly_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed order-line changes and units per hour of change time."""
+    use_warehouse_time_zone(spark)
+    base = new_warehouse_dir(spark, "stream")
+    bronze = RawZone(spark, root).stream(_ORDER_DETAILS.bronze_table, _ORDER_DETAILS.bronze_schema)
+    return _streams.stream_hourly_change_counts(bronze, f"{base}/hourly", f"{base}/_checkpoint")
+
+
+def stream_daily_orders_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed daily order changes, each day closed after two days of lateness."""
+    use_warehouse_time_zone(spark)
+    base = new_warehouse_dir(spark, "stream")
+    bronze = RawZone(spark, root).stream(_ORDERS.bronze_table, _ORDERS.bronze_schema)
+    return _streams.stream_daily_orders_watermarked(bronze, f"{base}/daily", f"{base}/_checkpoint")

@@ -36,6 +36,15 @@ class RawZone:
         df = self.read(entity.bronze_table)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in entity.bronze_schema.fields])
 
+    def stream(self, table: str, schema) -> DataFrame:
+        """The table as a stream of arriving files (a single file or a folder).
+
+        The path is written as a pattern matching the dataset itself, which
+        Spark's file stream source accepts for either layout.
+        """
+        pattern = f"{self.root}/{table}.parque[t]"
+        return self.spark.readStream.schema(schema).parquet(pattern)
+
     def landing_lines(self) -> DataFrame:
         return self.read(LANDING_LINES).select("object_name", "line_no", "line")
 

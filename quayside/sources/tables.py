@@ -20,6 +20,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from quayside.functions.time import UTC
 
@@ -45,10 +46,20 @@ def run_time(rid: str) -> dt.datetime:
 class RunLogTable:
     """A table whose contents are the rows of its committed runs."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        schema: T.StructType | None = None,
+    ):
+        """``schema`` (data and partition columns) lets a table whose runs
+        wrote no rows still be read; without it the schema is read from
+        the files."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
+        self.schema = schema
         self._listed: list[str] | None = None
 
     # Hadoop FileSystem access -------------------------------------------------
@@ -141,7 +152,10 @@ class RunLogTable:
         if not runs:
             return None
         paths = [self.run_dir(r) for r in runs]
-        return self.spark.read.option("basePath", self.path).parquet(*paths)
+        reader = self.spark.read.option("basePath", self.path)
+        if self.schema is not None:
+            reader = reader.schema(T.StructType([*self.schema.fields, T.StructField("run", T.StringType())]))
+        return reader.parquet(*paths)
 
     def read_rows(self, columns: Sequence[str]) -> DataFrame | None:
         df = self.read()
