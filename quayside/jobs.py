@@ -375,3 +375,22 @@ def stream_daily_orders_watermarked(spark: SparkSession, root: str) -> DataFrame
     base = new_warehouse_dir(spark, "stream")
     bronze = RawZone(spark, root).stream(_ORDERS.bronze_table, _ORDERS.bronze_schema)
     return _streams.stream_daily_orders_watermarked(bronze, f"{base}/daily", f"{base}/_checkpoint")
+
+
+# Learned models ------------------------------------------------------------------------
+
+from quayside.plans import learning as _learning  # noqa: E402
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily unit forecast per product for the 28 days after the last sale."""
+    b = full_build(spark, root)
+    daily = _learning.daily_product_units(b.silver_order_details, b.silver_orders)
+    return _learning.forecast_demand(daily)
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Customers clustered on recency, frequency and spend."""
+    b = full_build(spark, root)
+    features = _learning.customer_features(b.gold_fact_order_details, b.silver_orders, b.gold_dim_customers)
+    return _learning.segment_customers(features)
