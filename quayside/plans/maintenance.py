@@ -33,3 +33,7 @@ def compact_bronze(history: DataFrame, entity: Entity, table: RunLogTable, run_t
     )
     rid = table.commit(run_id(run_ts), rows, cluster_by=[entity.key], base=True)
     return table.read([rid]).select(*entity.columns, "landed_at")
+
+
+# Reference SQL (DuckDB): the compacted table is the distinct rows of the history.
+COMPACT_BRONZE_SQL = "SELECT DISTINCT * FROM bronze_order_details"

@@ -121,12 +121,14 @@ LEFT JOIN (SELECT code_order, CAST(sum(mtr_quantity * mtr_product_price) AS DECI
 
 def gold_ctes(literal_unknown: bool = False) -> str:
     """WITH clause defining every silver and gold table of a full build."""
-    parts = [f"{e.silver_table} AS ({silver_sql(e)})" for e in (CATEGORIES, CUSTOMERS, PRODUCTS, SHIPPERS, ORDERS)]
-    parts.append(f"silver_order_details AS ({silver_sql(ORDER_DETAILS)})")
-    parts.append(f"gold_dim_customers AS ({DIM_CUSTOMERS_SQL})")
-    parts.append(f"gold_dim_products AS ({DIM_PRODUCTS_SQL})")
-    parts.append(f"gold_dim_shippers AS ({DIM_SHIPPERS_SQL})")
-    parts.append(f"gold_fact_order_details AS ({fact_sql(literal_unknown=literal_unknown)})")
+    parts = [
+        f"{e.silver_table} AS MATERIALIZED ({silver_sql(e)})" for e in (CATEGORIES, CUSTOMERS, PRODUCTS, SHIPPERS, ORDERS)
+    ]
+    parts.append(f"silver_order_details AS MATERIALIZED ({silver_sql(ORDER_DETAILS)})")
+    parts.append(f"gold_dim_customers AS MATERIALIZED ({DIM_CUSTOMERS_SQL})")
+    parts.append(f"gold_dim_products AS MATERIALIZED ({DIM_PRODUCTS_SQL})")
+    parts.append(f"gold_dim_shippers AS MATERIALIZED ({DIM_SHIPPERS_SQL})")
+    parts.append(f"gold_fact_order_details AS MATERIALIZED ({fact_sql(literal_unknown=literal_unknown)})")
     return "WITH " + ",\n".join(parts) + "\n"
 
 

@@ -56,10 +56,10 @@ def _silver_two_nights(entity: Entity, prefix: str, priced_by: str | None = None
             )
         stamped = f"SELECT *, {run} AS audit_created_at, {run} AS audit_updated_at FROM ({rows})"
         if n == 1:
-            ctes.append(f"{prefix}1 AS ({stamped})")
+            ctes.append(f"{prefix}1 AS MATERIALIZED ({stamped})")
         else:
-            ctes.append(f"{prefix}d AS ({stamped})")
-            ctes.append(f"{prefix}2 AS ({_upsert(f'{prefix}1', f'{prefix}d', [entity.silver_key], RUN_2)})")
+            ctes.append(f"{prefix}d AS MATERIALIZED ({stamped})")
+            ctes.append(f"{prefix}2 AS MATERIALIZED ({_upsert(f'{prefix}1', f'{prefix}d', [entity.silver_key], RUN_2)})")
     return ctes
 
 
@@ -72,15 +72,15 @@ SILVER_CUSTOMERS_BATCH_CURSOR_SQL = (
 def _fact_two_nights(order_scope: bool) -> str:
     ctes = _silver_two_nights(PRODUCTS, "p") + _silver_two_nights(ORDERS, "o")
     ctes += _silver_two_nights(ORDER_DETAILS, "l", priced_by="p")
-    ctes.append(f"f1 AS ({fact_sql('l1', 'o1', run_ts=RUN_1)})")
+    ctes.append(f"f1 AS MATERIALIZED ({fact_sql('l1', 'o1', run_ts=RUN_1)})")
     changed = f"(SELECT * FROM l2 WHERE audit_updated_at > {RUN_1})"
     if order_scope:
         changed = (
             f"(SELECT * FROM l2 WHERE code_order IN (SELECT code_order FROM {changed} WHERE code_order IS NOT NULL) "
             f"UNION ALL SELECT * FROM {changed} WHERE code_order IS NULL)"
         )
-    ctes.append(f"fd AS ({fact_sql(changed, 'o2', run_ts=RUN_2)})")
-    ctes.append(f"f2 AS ({_upsert('f1', 'fd', ['dd_code_order', 'sk_product'], RUN_2)})")
+    ctes.append(f"fd AS MATERIALIZED ({fact_sql(changed, 'o2', run_ts=RUN_2)})")
+    ctes.append(f"f2 AS MATERIALIZED ({_upsert('f1', 'fd', ['dd_code_order', 'sk_product'], RUN_2)})")
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
