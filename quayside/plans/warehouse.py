@@ -83,15 +83,20 @@ class Warehouse:
         log = tbl.read(runs)
         if log is None:
             return None
+        if len(runs) == 1:
+            # One run holds one row per key already (each run commits a
+            # deduplicated delta); nothing to resolve.
+            return log.drop("run")
         return resolve_latest(log.drop("run"), self.keys(name))
 
     def _commit(
         self, name: str, rows: DataFrame, rid: str, cluster_by: Sequence[str], known_nonempty: bool = False
     ) -> bool:
-        if not known_nonempty and rows.isEmpty():
-            return False
-        self.table(name).commit(rid, rows, cluster_by=cluster_by)
-        return True
+        """Commit a run's rows; a run without rows leaves no trace."""
+        if known_nonempty:
+            self.table(name).commit(rid, rows, cluster_by=cluster_by)
+            return True
+        return self.table(name).commit_if_rows(rid, rows, cluster_by=cluster_by) > 0
 
     # Silver -------------------------------------------------------------------------
     def _consumed_batches(self, name: str, before: str) -> DataFrame | None:

@@ -19,7 +19,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.time import UTC
@@ -107,6 +108,24 @@ class RunLogTable:
         return rid in self.committed_runs()
 
     # Writing --------------------------------------------------------------------
+    def commit_if_rows(self, rid: str, df: DataFrame, cluster_by: Sequence[str] = ()) -> int:
+        """Write ``df`` as run ``rid`` in one pass and return its row count.
+
+        The rows are counted while they are written; a run that wrote none
+        is removed again (this call made its folder), so an empty run leaves
+        the table and its mark unchanged.
+        """
+        observation = Observation(f"rows_{rid}")
+        counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        self.commit(rid, counted, cluster_by)
+        rows = int(observation.get.get("rows", 0) or 0)
+        if rows == 0:
+            fs, p = self._fs_path(self.run_dir(rid))
+            fs.delete(p, True)
+            if self._listed is not None:
+                self._listed = [r for r in self._listed if r != rid]
+        return rows
+
     def commit(self, rid: str, df: DataFrame, cluster_by: Sequence[str] = (), base: bool = False) -> str:
         """Write ``df`` as run ``rid``, replacing an earlier attempt of that run.
 
