@@ -12,9 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.entities import ALL, BY_NAME
+from quayside.entities import CUSTOMERS as _CUSTOMERS
+from quayside.entities import ORDER_DETAILS as _ORDER_DETAILS
+from quayside.entities import ORDERS as _ORDERS
+from quayside.plans import approx as _approx
+from quayside.plans import history as _history
+from quayside.plans import learning as _learning
+from quayside.plans import maintenance as _maintenance
+from quayside.plans import monitors as _monitors
+from quayside.plans import replay as _replay
+from quayside.plans import reports as _reports
 from quayside.plans.build import FullBuild
+from quayside.plans.ingest import bronze_table as _bronze_table
+from quayside.plans.silver import DEFAULT_RUN_TS as _DEFAULT_RUN_TS
+from quayside.plans.warehouse import BATCH_CURSOR, Warehouse, new_warehouse_dir
 from quayside.session import use_warehouse_time_zone
+from quayside.sources import landing as _landing
 from quayside.sources.raw import RawZone
+from quayside.sources.tables import RunLogTable as _RunLogTable
+from quayside.streaming import jobs as _streams
 
 
 def raw_bronze(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -57,9 +73,6 @@ ENTITIES = BY_NAME
 
 # Sales reports over a full build -----------------------------------------------
 
-from quayside.plans import approx as _approx  # noqa: E402
-from quayside.plans import reports as _reports  # noqa: E402
-
 
 def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, units, orders and lines per normalised customer country."""
@@ -141,9 +154,6 @@ def approx_heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
 
 # Monitors and history ----------------------------------------------------------
 
-from quayside.plans import history as _history  # noqa: E402
-from quayside.plans import monitors as _monitors  # noqa: E402
-
 
 def _bronze_by_table(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {f"bronze_{name}": df for name, df in raw_bronze(spark, root).items()}
@@ -242,11 +252,6 @@ _SILVER_NAMES = [e.silver_table for e in ALL]
 
 # Incremental runs ------------------------------------------------------------------
 
-from quayside.entities import CUSTOMERS as _CUSTOMERS  # noqa: E402
-from quayside.plans import replay as _replay  # noqa: E402
-from quayside.plans.silver import DEFAULT_RUN_TS as _DEFAULT_RUN_TS  # noqa: E402
-from quayside.plans.warehouse import BATCH_CURSOR, Warehouse, new_warehouse_dir  # noqa: E402
-
 
 def _fresh_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_warehouse_dir(spark))
@@ -293,9 +298,6 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 # Landing lines -------------------------------------------------------------------
 
-from quayside.entities import ORDER_DETAILS as _ORDER_DETAILS  # noqa: E402
-from quayside.sources import landing as _landing  # noqa: E402
-
 
 def load_landing_lines(spark: SparkSession, root: str) -> DataFrame:
     """Valid order-line export lines parsed with the declared schema."""
@@ -318,9 +320,6 @@ def landing_load_report(spark: SparkSession, root: str) -> DataFrame:
 
 # Maintenance -------------------------------------------------------------------------
 
-from quayside.plans import maintenance as _maintenance  # noqa: E402
-from quayside.plans.ingest import bronze_table as _bronze_table  # noqa: E402
-
 
 def compact_bronze(spark: SparkSession, root: str) -> DataFrame:
     """bronze_order_details rewritten without repeated rows, by creation day."""
@@ -331,10 +330,6 @@ def compact_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 # Streaming ---------------------------------------------------------------------------
 
-from quayside.entities import ORDERS as _ORDERS  # noqa: E402
-from quayside.sources.tables import RunLogTable as _RunLogTable  # noqa: E402
-from quayside.streaming import jobs as _streams  # noqa: E402
-
 
 def stream_landing_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Landing lines streamed into bronze order lines, bad lines quarantined."""
@@ -379,8 +374,6 @@ def stream_daily_orders_watermarked(spark: SparkSession, root: str) -> DataFrame
 
 # Learned models ------------------------------------------------------------------------
 
-from quayside.plans import learning as _learning  # noqa: E402
-
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily unit forecast per product for the 28 days after the last sale."""
