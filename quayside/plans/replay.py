@@ -106,6 +106,7 @@ def replay_nightly_runs(
     products: DataFrame,
     lines: DataFrame,
     calendar: list[tuple[dt.datetime, dt.datetime]] | None = None,
+    compact_every: int = 30,
 ) -> DataFrame:
     """Backfill the silver products and order lines night by night.
 
@@ -114,6 +115,8 @@ def replay_nightly_runs(
     after the last recorded night. A night interrupted between its two
     tables is simply run again: its run id sees the tables as they were
     before it. Nights without changes are known in advance and cost no job.
+    Every ``compact_every`` nights both tables are compacted, so reads list
+    a bounded number of run folders however long the backfill.
     """
     calendar = calendar or nightly_calendar()
     journal = Journal(wh.spark, f"{wh.root}/_journal")
@@ -121,7 +124,9 @@ def replay_nightly_runs(
     product_nights = nights_with_changes(products, calendar)
     line_nights = nights_with_changes(lines, calendar)
     current_products: DataFrame | None = None
-    for (load, run), product_change, line_change in zip(calendar, product_nights, line_nights):
+    for night, ((load, run), product_change, line_change) in enumerate(
+        zip(calendar, product_nights, line_nights), start=1
+    ):
         rid = run_id(run)
         if rid in finished:
             continue
@@ -137,6 +142,9 @@ def replay_nightly_runs(
             wh.refresh_silver(
                 ORDER_DETAILS, landed_until(lines, load), run, known_nonempty=True, products=current_products
             )
+        if compact_every and night % compact_every == 0:
+            wh.compact(PRODUCTS.silver_table)
+            wh.compact(ORDER_DETAILS.silver_table)
         journal.finish(rid)
     if current_products is not None:
         current_products.unpersist()

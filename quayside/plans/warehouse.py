@@ -25,7 +25,7 @@ from quayside.plans import gold
 from quayside.plans.monitors import QUALITY_CHECKS, quality_report
 from quayside.plans.silver import attach_line_price, silver_delta, silver_rows
 from quayside.session import shared_dir
-from quayside.sources.tables import RunLogTable, run_id, run_time
+from quayside.sources.tables import BASE_SUFFIX, RunLogTable, run_id, run_time
 
 SILVER_ORDER = ALL  # categories, customers, products, shippers, orders, order lines
 TIME_CURSOR = "time"
@@ -77,9 +77,7 @@ class Warehouse:
     def current(self, name: str, upto: str | None = None) -> DataFrame | None:
         """Current rows of a table (as of run ``upto`` when given)."""
         tbl = self.table(name)
-        runs = tbl.committed_runs()
-        if upto is not None:
-            runs = [r for r in runs if r <= upto]
+        runs = tbl.committed_runs(upto=upto)
         log = tbl.read(runs)
         if log is None:
             return None
@@ -89,6 +87,21 @@ class Warehouse:
             return log.drop("run")
         return resolve_latest(log.drop("run"), self.keys(name))
 
+    def compact(self, name: str) -> str | None:
+        """Rewrite a table's current rows as one base run replacing its run log.
+
+        The base takes the id of the last committed run, so the table's mark
+        is unchanged; readers switch to it once its write commits. Keeps the
+        number of folders a read lists bounded for long-lived tables.
+        """
+        tbl = self.table(name)
+        runs = tbl.committed_runs()
+        if len(runs) <= 1:
+            return None
+        current = self.current(name)
+        last = runs[-1][: -len(BASE_SUFFIX)] if runs[-1].endswith(BASE_SUFFIX) else runs[-1]
+        return tbl.commit(last, current, cluster_by=self.keys(name), base=True)
+
     def _commit(
         self, name: str, rows: DataFrame, rid: str, cluster_by: Sequence[str], known_nonempty: bool = False
     ) -> bool:

@@ -41,7 +41,9 @@ def run_id(run_ts: dt.datetime) -> str:
 
 
 def run_time(rid: str) -> dt.datetime:
-    return dt.datetime.strptime(rid[:22], "%Y%m%dT%H%M%S%f").replace(tzinfo=UTC)
+    """The run time a run id (or its base) stands for."""
+    plain = rid[: -len(BASE_SUFFIX)] if rid.endswith(BASE_SUFFIX) else rid
+    return dt.datetime.strptime(plain, "%Y%m%dT%H%M%S%f").replace(tzinfo=UTC)
 
 
 class RunLogTable:
@@ -76,15 +78,20 @@ class RunLogTable:
     def run_dir(self, rid: str) -> str:
         return f"{self.path}/{RUN_PREFIX}{rid}"
 
-    def committed_runs(self, before: str | None = None) -> list[str]:
+    def committed_runs(self, before: str | None = None, upto: str | None = None) -> list[str]:
         """Ids of committed runs from the latest base on, in run order.
 
         With ``before``, only runs that sort before that run id count, so a
-        rerun of a run sees the table as it was before its first attempt.
+        rerun of a run sees the table as it was before its first attempt;
+        with ``upto``, runs up to and including it (its base included).
         """
         if self._listed is None:
             self._listed = self._list_committed()
-        runs = self._listed if before is None else [r for r in self._listed if r < before]
+        runs = self._listed
+        if before is not None:
+            runs = [r for r in runs if r < before]
+        if upto is not None:
+            runs = [r for r in runs if r <= upto or r == f"{upto}{BASE_SUFFIX}"]
         bases = [r for r in runs if r.endswith(BASE_SUFFIX)]
         if bases:
             runs = [r for r in runs if r >= bases[-1]]
