@@ -133,12 +133,39 @@ class RunLogTable:
                 self._listed = [r for r in self._listed if r != rid]
         return rows
 
+    def ensure(self) -> None:
+        """Create the table's folder if absent (an empty table reads as no rows)."""
+        fs, p = self._fs_path(self.path)
+        if not fs.exists(p):
+            fs.mkdirs(p)
+
+    def expected_columns(self) -> list[tuple[str, str]] | None:
+        """(name, type) of the data columns: declared, or those of the last run."""
+        skip = {"run", *self.partition_by}
+        if self.schema is not None:
+            return [(f.name, f.dataType.simpleString()) for f in self.schema.fields if f.name not in skip]
+        runs = self.committed_runs()
+        if not runs:
+            return None
+        last = self.spark.read.parquet(self.run_dir(runs[-1])).schema
+        return [(f.name, f.dataType.simpleString()) for f in last.fields if f.name not in skip]
+
+    def check_schema(self, df: DataFrame) -> None:
+        """Refuse rows whose columns or types differ from the table's."""
+        expected = self.expected_columns()
+        if expected is None:
+            return
+        got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name not in self.partition_by]
+        if got != expected:
+            raise ValueError(f"schema mismatch for {self.path}: expected {expected}, got {got}")
+
     def commit(self, rid: str, df: DataFrame, cluster_by: Sequence[str] = (), base: bool = False) -> str:
         """Write ``df`` as run ``rid``, replacing an earlier attempt of that run.
 
-        With ``base`` the run replaces all earlier runs once committed.
-        Returns the committed run id.
+        The rows must have the table's columns and types. With ``base`` the
+        run replaces all earlier runs once committed. Returns the run id.
         """
+        self.check_schema(df)
         if base:
             rid = f"{rid}{BASE_SUFFIX}"
         if self.partition_by:

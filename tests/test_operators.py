@@ -61,3 +61,18 @@ def test_checks_count_failures(spark):
     df = spark.createDataFrame([(1,), (1,), (None,), (2,)], "k bigint")
     report = {(r.column_name, r.check_name): r.failures for r in run_checks({"t": df}, {"t": [("k", "unique"), ("k", "not_null")]}).collect()}
     assert report == {("k", "unique"): 1, ("k", "not_null"): 1}
+
+
+def test_run_log_table_refuses_a_different_schema(spark, tmp_path):
+    import pytest
+
+    from quayside.sources.tables import RunLogTable
+
+    table = RunLogTable(spark, str(tmp_path / "t"))
+    table.ensure()
+    assert table.read() is None
+    table.commit("20240101T010000000000", spark.createDataFrame([(1, "a")], "k bigint, v string"))
+    with pytest.raises(ValueError, match="schema mismatch"):
+        table.commit("20240102T010000000000", spark.createDataFrame([(1, 2)], "k bigint, v bigint"))
+    table.commit("20240102T010000000000", spark.createDataFrame([(2, "b")], "k bigint, v string"))
+    assert sorted(r.k for r in table.read().collect()) == [1, 2]
