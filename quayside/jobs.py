@@ -16,6 +16,7 @@ from quayside.entities import CUSTOMERS as _CUSTOMERS
 from quayside.entities import ORDER_DETAILS as _ORDER_DETAILS
 from quayside.entities import ORDERS as _ORDERS
 from quayside.plans import approx as _approx
+from quayside.plans import gold as _gold
 from quayside.plans import history as _history
 from quayside.plans import learning as _learning
 from quayside.plans import maintenance as _maintenance
@@ -64,9 +65,18 @@ gold_dim_customers = _table("gold_dim_customers")
 gold_dim_products = _table("gold_dim_products")
 gold_dim_shippers = _table("gold_dim_shippers")
 gold_fact_order_details = _table("gold_fact_order_details")
-product_per_country = _table("product_per_country")
-product_per_country_literal_unknown = _table("product_per_country", literal_unknown=True)
-product_per_country_literal_unknown.__name__ = "product_per_country_literal_unknown"
+
+
+def product_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """The reporting view of a full build, published as a view evaluated on read."""
+    report = full_build(spark, root).product_per_country
+    return _gold.publish_view(spark, "product_per_country", report)
+
+
+def product_per_country_literal_unknown(spark: SparkSession, root: str) -> DataFrame:
+    """The reporting view where missing keys point at the unknown member ('N/A')."""
+    report = full_build(spark, root, literal_unknown=True).product_per_country
+    return _gold.publish_view(spark, "product_per_country_literal_unknown", report)
 
 ENTITIES = BY_NAME
 

@@ -125,7 +125,22 @@ def fact_rows(lines: DataFrame, orders: DataFrame, literal_unknown: bool = False
     header = orders.where(F.col("code_order").isNotNull()).select(
         "code_order", "code_customer", "code_shipper", "dsc_order_date"
     )
-    joined = kept.join(per_order, on="code_order", how="left").join(header, on="code_order", how="left")
+    # Lines without an order match nothing, so they bypass both joins: in a
+    # sort-merge join every NULL key would land in the same task.
+    with_order = (
+        kept.where(F.col("code_order").isNotNull())
+        .join(per_order, on="code_order", how="left")
+        .join(header, on="code_order", how="left")
+    )
+    without_order = kept.where(F.col("code_order").isNull()).select(
+        "*",
+        F.lit(None).cast(MONEY).alias("mtr_order_total_value"),
+        F.lit(None).cast("bigint").alias("mtr_items_per_order"),
+        F.lit(None).cast("bigint").alias("code_customer"),
+        F.lit(None).cast("bigint").alias("code_shipper"),
+        F.lit(None).cast("timestamp").alias("dsc_order_date"),
+    )
+    joined = with_order.unionByName(without_order)
     return joined.select(
         F.col("code_order").alias("dd_code_order"),
         foreign_key("code_product", literal_unknown).alias("sk_product"),

@@ -36,8 +36,19 @@ def silver_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
 
 def attach_line_price(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Give each order line the current price of its product (left join)."""
-    prices = products.select("code_product", F.col("nmb_price").alias("mtr_product_price"))
-    return lines.join(prices, on="code_product", how="left").select(*lines.columns, "mtr_product_price")
+    prices = products.where(F.col("code_product").isNotNull()).select(
+        "code_product", F.col("nmb_price").alias("mtr_product_price")
+    )
+    price_type = products.schema["nmb_price"].dataType
+    # Lines without a product skip the join (a NULL key never matches and
+    # would otherwise gather in one task of a sort-merge join).
+    matched = lines.where(F.col("code_product").isNotNull()).join(prices, on="code_product", how="left")
+    unmatched = lines.where(F.col("code_product").isNull()).withColumn(
+        "mtr_product_price", F.lit(None).cast(price_type)
+    )
+    return matched.select(*lines.columns, "mtr_product_price").unionByName(
+        unmatched.select(*lines.columns, "mtr_product_price")
+    )
 
 
 def silver_delta(bronze: DataFrame, mark: dt.datetime | None) -> DataFrame:
