@@ -42,3 +42,28 @@ def test_landing_stream_with_restart(spark, data_root, tmp_path):
     want = canonical(load_landing_lines(spark, root).collect())
     assert canonical(result.collect()) == want
     assert canonical(RunLogTable(spark, str(tmp_path / "bronze"), ["created_day"], LANDED_BRONZE_SCHEMA).read().select(*result.columns).collect()) == want
+
+
+def test_silver_stream_is_order_independent(spark, small, tmp_path):
+    from quayside.entities import ORDER_DETAILS
+    from quayside.plans.silver import current_versions
+    from quayside.sources.raw import RawZone
+    from quayside.streaming.jobs import stream_silver_order_details
+
+    bronze = RawZone(spark, small).bronze(ORDER_DETAILS)
+    landings = sorted(r.landed_at for r in bronze.select("landed_at").distinct().collect())
+    arrivals = tmp_path / "arrivals"
+    # Later loads arrive first, earlier ones after a restart: late, older
+    # versions must not replace newer ones already held.
+    late, early = landings[len(landings) // 2 :], landings[: len(landings) // 2]
+    table = RunLogTable(spark, str(tmp_path / "silver"), schema=ORDER_DETAILS.schema)
+    checkpoint = str(tmp_path / "checkpoint")
+    source = str(arrivals / "*")
+    for tag, group in (("late", late), ("early", early)):
+        bronze.where(F.col("landed_at").isin(group)).repartition(3).write.parquet(str(arrivals / tag))
+        stream = spark.readStream.schema(ORDER_DETAILS.bronze_schema).option("maxFilesPerTrigger", 2).parquet(source)
+        result = stream_silver_order_details(stream, table, checkpoint)
+    want = current_versions(bronze, ORDER_DETAILS).select(
+        "OrderDetailID", "OrderID", "ProductID", "Quantity", "updated_at"
+    )
+    assert canonical(result.collect()) == canonical(want.collect())
