@@ -30,6 +30,7 @@ from quayside.plans.warehouse import BATCH_CURSOR, Warehouse, new_warehouse_dir
 from quayside.session import use_warehouse_time_zone
 from quayside.sources import landing as _landing
 from quayside.sources.raw import RawZone
+from quayside.sources.raw import landed_until as _landed_until
 from quayside.sources.tables import RunLogTable as _RunLogTable
 from quayside.streaming import jobs as _streams
 
@@ -397,3 +398,15 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     b = full_build(spark, root)
     features = _learning.customer_features(b.gold_fact_order_details, b.silver_orders, b.gold_dim_customers)
     return _learning.segment_customers(features)
+
+
+def fact_drift_after_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows where the second nightly run differs from a full rebuild of that night."""
+    bronze = raw_bronze(spark, root)
+    incremental = _replay.replay_fact(_fresh_warehouse(spark), bronze)
+    night_two = {
+        name: _landed_until(bronze[name], _replay.NIGHT_2_LOAD) for name in ("products", "orders", "order_details")
+    }
+    night = ((_replay.NIGHT_2_LOAD, _replay.NIGHT_2_RUN),)
+    rebuilt = _replay.replay_fact(_fresh_warehouse(spark), night_two, nights=night)
+    return _replay.fact_drift(incremental, rebuilt)

@@ -149,3 +149,49 @@ def replay_nightly_runs(
     if current_products is not None:
         current_products.unpersist()
     return wh.current(ORDER_DETAILS.silver_table)
+
+
+def fact_drift(incremental: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Fact rows where an incrementally maintained fact differs from a rebuild.
+
+    Rows are matched on (order, product), NULL orders matching each other.
+    ``status`` is 'changed' when order total, allocation, item count,
+    quantity or price differ, 'only_incremental' for rows a rebuild no
+    longer has (a line moved to another product), 'only_rebuild' for rows
+    the nightly run never produced.
+    """
+    measures = [
+        "mtr_quantity",
+        "mtr_product_price",
+        "mtr_order_total_value",
+        "mtr_order_total_value_allocated",
+        "mtr_items_per_order",
+    ]
+    inc = incremental.select(
+        "dd_code_order", "sk_product", *[F.col(m).alias(f"inc_{m}") for m in measures], F.lit(True).alias("_inc")
+    )
+    full = rebuilt.select(
+        F.col("dd_code_order").alias("_order"),
+        F.col("sk_product").alias("_product"),
+        *[F.col(m).alias(f"full_{m}") for m in measures],
+        F.lit(True).alias("_full"),
+    )
+    on = inc["dd_code_order"].eqNullSafe(full["_order"]) & (inc["sk_product"] == full["_product"])
+    joined = inc.join(full, on, "full_outer")
+    differs = F.lit(False)
+    for m in measures:
+        differs = differs | ~F.col(f"inc_{m}").eqNullSafe(F.col(f"full_{m}"))
+    status = (
+        F.when(F.col("_full").isNull(), F.lit("only_incremental"))
+        .when(F.col("_inc").isNull(), F.lit("only_rebuild"))
+        .when(differs, F.lit("changed"))
+    )
+    return joined.select(
+        F.coalesce("dd_code_order", "_order").alias("dd_code_order"),
+        F.coalesce("sk_product", "_product").alias("sk_product"),
+        F.col("inc_mtr_order_total_value").alias("incremental_total"),
+        F.col("full_mtr_order_total_value").alias("rebuilt_total"),
+        F.col("inc_mtr_items_per_order").alias("incremental_items"),
+        F.col("full_mtr_items_per_order").alias("rebuilt_items"),
+        status.alias("status"),
+    ).where(F.col("status").isNotNull())

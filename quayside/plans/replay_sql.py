@@ -89,3 +89,42 @@ GOLD_FACT_ORDER_SCOPE_SQL = _fact_two_nights(True) + "SELECT * FROM f2"
 FACT_GRAIN_CHECK_SQL = _fact_two_nights(False) + (
     "SELECT dd_code_order, sk_product, count(*) AS copies FROM f2 GROUP BY 1, 2 HAVING count(*) > 1"
 )
+
+
+def _drift_sql() -> str:
+    ctes = _fact_two_nights(False)
+    rebuilt = []
+    for entity, name in ((PRODUCTS, "rp"), (ORDERS, "ro"), (ORDER_DETAILS, "rl")):
+        rows = _renamed(entity, f"(SELECT * FROM {entity.bronze_table} WHERE landed_at <= {LOAD_2})")
+        if entity is ORDER_DETAILS:
+            rows = (
+                f"SELECT l.*, p.nmb_price AS mtr_product_price FROM ({rows}) l "
+                f"LEFT JOIN rp p ON l.code_product = p.code_product"
+            )
+        rebuilt.append(f"{name} AS MATERIALIZED ({rows})")
+    rebuilt.append(f"rb AS MATERIALIZED ({fact_sql('rl', 'ro', run_ts=RUN_2)})")
+    measures = [
+        "mtr_quantity",
+        "mtr_product_price",
+        "mtr_order_total_value",
+        "mtr_order_total_value_allocated",
+        "mtr_items_per_order",
+    ]
+    differs = " OR ".join(f"i.{m} IS DISTINCT FROM r.{m}" for m in measures)
+    return (
+        ctes.rstrip()
+        + ",\n"
+        + ",\n".join(rebuilt)
+        + f"""
+SELECT COALESCE(i.dd_code_order, r.dd_code_order) AS dd_code_order, COALESCE(i.sk_product, r.sk_product) AS sk_product,
+       i.mtr_order_total_value AS incremental_total, r.mtr_order_total_value AS rebuilt_total,
+       i.mtr_items_per_order AS incremental_items, r.mtr_items_per_order AS rebuilt_items,
+       CASE WHEN r.sk_product IS NULL THEN 'only_incremental' WHEN i.sk_product IS NULL THEN 'only_rebuild'
+            ELSE 'changed' END AS status
+FROM f2 i FULL OUTER JOIN rb r ON i.dd_code_order IS NOT DISTINCT FROM r.dd_code_order AND i.sk_product = r.sk_product
+WHERE r.sk_product IS NULL OR i.sk_product IS NULL OR {differs}"""
+    )
+
+
+# The rebuild of night 2 is a full build over bronze landed by the second load.
+FACT_DRIFT_AFTER_INCREMENTAL_SQL = _drift_sql()

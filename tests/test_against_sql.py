@@ -66,6 +66,7 @@ CASES = {
             "gold_fact_incremental",
             "gold_fact_order_scope",
             "fact_grain_check",
+            "fact_drift_after_incremental",
         ]
     },
     "load_landing_lines": (jobs.load_landing_lines, landing_sql.LOAD_LANDING_LINES_SQL),
