@@ -51,8 +51,8 @@ UNEXTRACTABLE_CHANGES_SQL = _union(
 
 _DUE = (
     "CASE WHEN updated_at < TIMESTAMPTZ '2024-01-02 01:00:00+00' THEN TIMESTAMPTZ '2024-01-02 01:00:00+00' "
-    "ELSE date_trunc('day', (updated_at - INTERVAL 1 HOUR) AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' "
-    "+ INTERVAL 1 DAY + INTERVAL 1 HOUR END"
+    "ELSE (date_trunc('day', (updated_at AT TIME ZONE 'UTC') - INTERVAL 1 HOUR) "
+    "+ INTERVAL 1 DAY + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' END"
 )
 
 LATE_ARRIVALS_SQL = _union(
@@ -65,7 +65,7 @@ LATE_ARRIVALS_SQL = _union(
 MISSED_SILVER_CHANGES_SQL = _union(
     "SELECT '{t}' AS table_name, landed_at, count(*) AS missed_rows, count(DISTINCT {k}) AS missed_keys FROM {t} "
     "WHERE landed_at > TIMESTAMPTZ '2024-01-02 01:00:00+00' AND landed_at <= TIMESTAMPTZ '2024-12-31 01:00:00+00' "
-    "AND updated_at IS NOT NULL AND updated_at <= landed_at - INTERVAL 1 DAY + INTERVAL 1 HOUR GROUP BY landed_at"
+    "AND updated_at IS NOT NULL AND updated_at <= landed_at - INTERVAL 23 HOUR GROUP BY landed_at"
 )
 
 KEY_VERSION_COUNTS_SQL = _union(
