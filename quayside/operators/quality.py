@@ -27,25 +27,50 @@ def check_unique_combination(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _table_failures(name: str, df: DataFrame, checks: Sequence[tuple[str, str]]) -> DataFrame:
-    """All checks of one table in one pass for not_null, one aggregate per unique."""
-    null_checks = [(c, k) for c, k in checks if k == NOT_NULL]
+    """All checks of one table.
+
+    With at most one uniqueness check, one grouped pass answers everything:
+    group by the unique column, count rows and NULLs of the other columns
+    per group (combined before the shuffle), then count repeated values and
+    sum the NULLs. Otherwise each uniqueness check gets its own aggregate.
+    """
+    unique_cols = [c for c, k in checks if k == UNIQUE]
+    null_cols = [c for c, k in checks if k == NOT_NULL]
+    if len(unique_cols) == 1:
+        key = unique_cols[0]
+        others = [c for c in null_cols if c != key]
+        groups = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, c in enumerate(others)],
+        )
+        sums: list[Column] = [F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("u0")]
+        entries = [(key, UNIQUE, "u0")]
+        for i, c in enumerate(null_cols):
+            if c == key:
+                sums.append(F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).alias(f"n{i}"))
+            else:
+                sums.append(F.coalesce(F.sum(f"_null{others.index(c)}"), F.lit(0)).alias(f"n{i}"))
+            entries.append((c, NOT_NULL, f"n{i}"))
+        row = groups.agg(*sums)
+        stack = ", ".join(f"'{c}', '{k}', CAST({a} AS BIGINT)" for c, k, a in entries)
+        out = row.selectExpr(f"stack({len(entries)}, {stack}) as (column_name, check_name, failures)")
+        return out.select(F.lit(name).alias("table_name"), "column_name", "check_name", "failures")
     parts: list[DataFrame] = []
-    if null_checks:
-        counts: list[Column] = [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, (c, _) in enumerate(null_checks)]
+    if null_cols:
+        counts: list[Column] = [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(null_cols)]
         row = df.agg(*counts)
-        stack = ", ".join(f"'{c}', n{i}" for i, (c, _) in enumerate(null_checks))
+        stack = ", ".join(f"'{c}', n{i}" for i, c in enumerate(null_cols))
         parts.append(
-            row.selectExpr(f"stack({len(null_checks)}, {stack}) as (column_name, failures)").withColumn(
+            row.selectExpr(f"stack({len(null_cols)}, {stack}) as (column_name, failures)").withColumn(
                 "check_name", F.lit(NOT_NULL)
             )
         )
-    for c, k in checks:
-        if k == UNIQUE:
-            parts.append(
-                check_unique(df, c)
-                .agg(F.count(F.lit(1)).alias("failures"))
-                .select(F.lit(c).alias("column_name"), "failures", F.lit(UNIQUE).alias("check_name"))
-            )
+    for c in unique_cols:
+        parts.append(
+            check_unique(df, c)
+            .agg(F.count(F.lit(1)).alias("failures"))
+            .select(F.lit(c).alias("column_name"), "failures", F.lit(UNIQUE).alias("check_name"))
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
