@@ -26,8 +26,8 @@ from quayside.plans import reports as _reports
 from quayside.plans.build import FullBuild
 from quayside.plans.ingest import bronze_table as _bronze_table
 from quayside.plans.silver import DEFAULT_RUN_TS as _DEFAULT_RUN_TS
-from quayside.plans.warehouse import BATCH_CURSOR, Warehouse, new_warehouse_dir
-from quayside.session import use_warehouse_time_zone
+from quayside.plans.warehouse import BATCH_CURSOR, Warehouse
+from quayside.session import scratch_folder, use_warehouse_time_zone
 from quayside.sources import landing as _landing
 from quayside.sources.raw import RawZone
 from quayside.sources.raw import landed_until as _landed_until
@@ -265,7 +265,7 @@ _SILVER_NAMES = [e.silver_table for e in ALL]
 
 
 def _fresh_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, new_warehouse_dir(spark))
+    return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
 def silver_customers_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -335,7 +335,7 @@ def landing_load_report(spark: SparkSession, root: str) -> DataFrame:
 def compact_bronze(spark: SparkSession, root: str) -> DataFrame:
     """bronze_order_details rewritten without repeated rows, by creation day."""
     bronze = raw_bronze(spark, root)["order_details"]
-    table = _bronze_table(spark, f"{new_warehouse_dir(spark, 'compaction')}/bronze_order_details")
+    table = _bronze_table(spark, f"{scratch_folder(spark, 'compaction')}/bronze_order_details")
     return _maintenance.compact_bronze(bronze, _ORDER_DETAILS, table, _DEFAULT_RUN_TS)
 
 
@@ -345,7 +345,7 @@ def compact_bronze(spark: SparkSession, root: str) -> DataFrame:
 def stream_landing_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Landing lines streamed into bronze order lines, bad lines quarantined."""
     use_warehouse_time_zone(spark)
-    base = new_warehouse_dir(spark, "stream")
+    base = scratch_folder(spark, "stream")
     lines = RawZone(spark, root).stream("landing_lines", _streams.LANDING_SCHEMA)
     return _streams.stream_landing_to_bronze(
         lines,
@@ -360,7 +360,7 @@ def stream_landing_to_bronze(spark: SparkSession, root: str) -> DataFrame:
 def stream_silver_order_details(spark: SparkSession, root: str) -> DataFrame:
     """Current order lines kept up to date from streamed bronze versions."""
     use_warehouse_time_zone(spark)
-    base = new_warehouse_dir(spark, "stream")
+    base = scratch_folder(spark, "stream")
     bronze = RawZone(spark, root).stream(_ORDER_DETAILS.bronze_table, _ORDER_DETAILS.bronze_schema)
     return _streams.stream_silver_order_details(
         bronze, _RunLogTable(spark, f"{base}/silver_order_details", schema=_ORDER_DETAILS.schema), f"{base}/_checkpoint"
@@ -370,7 +370,7 @@ def stream_silver_order_details(spark: SparkSession, root: str) -> DataFrame:
 def stream_hourly_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Streamed order-line changes and units per hour of change time."""
     use_warehouse_time_zone(spark)
-    base = new_warehouse_dir(spark, "stream")
+    base = scratch_folder(spark, "stream")
     bronze = RawZone(spark, root).stream(_ORDER_DETAILS.bronze_table, _ORDER_DETAILS.bronze_schema)
     return _streams.stream_hourly_change_counts(bronze, f"{base}/hourly", f"{base}/_checkpoint")
 
@@ -378,7 +378,7 @@ def stream_hourly_change_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_orders_watermarked(spark: SparkSession, root: str) -> DataFrame:
     """Streamed daily order changes, each day closed after two days of lateness."""
     use_warehouse_time_zone(spark)
-    base = new_warehouse_dir(spark, "stream")
+    base = scratch_folder(spark, "stream")
     bronze = RawZone(spark, root).stream(_ORDERS.bronze_table, _ORDERS.bronze_schema)
     return _streams.stream_daily_orders_watermarked(bronze, f"{base}/daily", f"{base}/_checkpoint")
 

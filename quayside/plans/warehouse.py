@@ -13,7 +13,6 @@ so a failed or stopped run can simply be run again.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,6 @@ from quayside.operators.incremental import AUDIT_UPDATED, latest_per_key, resolv
 from quayside.plans import gold
 from quayside.plans.monitors import QUALITY_CHECKS, quality_report
 from quayside.plans.silver import attach_line_price, silver_delta, silver_rows
-from quayside.session import shared_dir
 from quayside.sources.tables import BASE_SUFFIX, RunLogTable, run_id, run_time
 
 SILVER_ORDER = ALL  # categories, customers, products, shippers, orders, order lines
@@ -39,11 +37,6 @@ DIMENSIONS = {
 FACT = "gold_fact_order_details"
 
 
-def new_warehouse_dir(spark: SparkSession, label: str = "warehouse") -> str:
-    """A fresh folder for a warehouse under the session's shared folder."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
 class Warehouse:
     """Silver and gold tables of one warehouse folder."""
 

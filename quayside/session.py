@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -20,20 +20,16 @@ def use_warehouse_time_zone(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for tables, landings and checkpoints.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only a local-mode
-    session without that setting gets a fresh folder of its own, so a
-    laptop or test run works without configuration.
+    The cluster names it in ``spark.checkpoint.dir``; a session without
+    that setting works under its warehouse folder, which all executors
+    reach as well.
     """
     configured = spark.sparkContext.getCheckpointDir() or spark.conf.get(
         "spark.checkpoint.dir", None
     )
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach"
-        )
-    folder = tempfile.mkdtemp(prefix="quayside-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_shared").rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder path under the shared folder, never used before."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
