@@ -100,9 +100,9 @@ def exact_duplicates(
         scratch_folder(spark, "dedup-state"), scratch_folder(spark, "dedup-groups"),
     )
     repeated = materialize(groups.where("group_size > 1"), "repeated")
+    # Each task first reduces the copies it holds, so a frequent text costs no more than others.
     clashes = materialize(
-        texts.join(repeated.select("digest"), "digest", "left_semi")
-        .groupBy("digest").agg(F.min("text").alias("first"), F.max("text").alias("last"))
+        texts.groupBy("digest").agg(F.min("text").alias("first"), F.max("text").alias("last"))
         .where("first <> last").select("digest"),
         "clashes",
     )
