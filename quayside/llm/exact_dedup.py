@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from quayside.llm.common import materialize
 from quayside.session import scratch_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # An open store holds some megabytes of local disk, so each task closes its own.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -55,16 +59,18 @@ def track_groups(entries: DataFrame, checkpoint: str, output: str) -> DataFrame:
         changed.write.mode("overwrite").parquet(f"{output}/batch={batch}")
 
     append(spark.createDataFrame([], groups.schema), -1)
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         writer = groups.writeStream.outputMode("update").foreachBatch(append).trigger(availableNow=True)
         writer.option("checkpointLocation", checkpoint).start().awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     changes = spark.read.parquet(output)
     last = F.max_by(F.struct("best", "group_size"), "batch").alias("last")
     return changes.groupBy("digest").agg(last).select("digest", "last.*")
