@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,15 +56,10 @@ def _word_code(word: str) -> int:
     return xxh64_intdigest(core.lower(), 1) >> FLAG_BITS << FLAG_BITS | flags
 
 
-@cache
-def _codes() -> BoundedCache:
-    return BoundedCache(_word_code)
-
-
-def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+def template(text: str, known: BoundedCache) -> tuple[list[str], np.ndarray, np.ndarray]:
     """A text's words, the code of each in the template, and which are slots."""
     words = text.split()
-    codes = np.fromiter(map(_codes().__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     flags = codes & np.uint64((1 << FLAG_BITS) - 1)
     has = lambda flag: (flags & np.uint64(flag)) > 0
     after = lambda values, first: np.concatenate([[first], values[:-1]]).astype(bool) if len(values) else values
@@ -96,6 +90,7 @@ def _windows(source: DataFrame, size: int, wanted=None) -> DataFrame:
     """Template windows with their slot values; of documents, only the wanted ones."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = BoundedCache(_word_code, 100_000)  # of this task only
         if wanted is not None:
             keys = wanted.value
             near = np.zeros(1 << FILTER_BITS, bool)
@@ -103,7 +98,7 @@ def _windows(source: DataFrame, size: int, wanted=None) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                words, codes, slots = template(text.as_py() or "")
+                words, codes, slots = template(text.as_py() or "", known)
                 hashes, usable = window_hashes(codes, slots, size)
                 total = int(usable.sum())
                 if wanted is not None:

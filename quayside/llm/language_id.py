@@ -63,7 +63,8 @@ def weigh(counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a text and their TF-IDF weights, of length one."""
     buckets = np.flatnonzero(counts)
     weights = (1 + np.log(counts[buckets])) * idf[buckets]
-    return buckets, weights / (np.sqrt((weights**2).sum()) or 1)
+    weights /= np.sqrt((weights**2).sum()) or 1
+    return buckets.astype(np.int32), weights.astype(np.float32)
 
 
 @dataclass

@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from quayside.llm.common import LATIN, BoundedCache, byte_symbols
 
 # Pieces of one output batch.
-BATCH_PIECES = 20_000
+BATCH_PIECES = 5_000
 PIECE_FIELDS = "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -47,8 +47,8 @@ class WordEncoder:
             spec = json.load(file)
         self.special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.parts = BoundedCache(self._part, 200_000)
-        self.words = BoundedCache(self._word, 300_000)
+        self.parts = BoundedCache(self._part, 150_000)
+        self.words = BoundedCache(self._word, 250_000)
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
