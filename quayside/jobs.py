@@ -171,8 +171,11 @@ def _bronze_by_table(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def high_water_marks(spark: SparkSession, root: str) -> DataFrame:
-    """Greatest change time held by each bronze table."""
-    return _monitors.high_water_marks(spark, _bronze_by_table(spark, root))
+    """Greatest change time held by each bronze table, the floor for a missing one."""
+    raw = RawZone(spark, root)
+    return _monitors.high_water_marks(
+        spark, {e.bronze_table: raw.bronze(e) if raw.has(e.bronze_table) else None for e in ALL}
+    )
 
 
 def daily_change_volume(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HORIZON_DAYS = 28
-HISTORY_DAYS = 364
+# Age at which a day of history weighs half as much as the last one.
+HALF_LIFE_DAYS = 60
+# Days of history that outweigh the pull of trend and profile towards the mean.
+SHRINKAGE = 14.0
 SEGMENTS = 4
 
 FORECAST_SCHEMA = "code_product bigint, forecast_date date, units_forecast double"
@@ -35,54 +38,48 @@ def daily_product_units(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _fit_and_forecast(last_day: pd.Timestamp, horizon: int, history: int):
+def _fit_and_forecast(last_day: pd.Timestamp, horizon: int):
+    def profile(dates: pd.DatetimeIndex) -> np.ndarray:
+        """A trend in years before the last day, and the day of the week."""
+        weekday = np.eye(7)[dates.dayofweek]
+        return np.column_stack([(dates - last_day).days / 365.0, weekday])
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        product = int(pdf["code_product"].iloc[0])
         days = pd.to_datetime(pdf["day"])
-        start = max(days.min(), last_day - pd.Timedelta(days=history - 1))
-        calendar = pd.date_range(start, last_day, freq="D")
-        series = pdf.assign(day=days).set_index("day")["units"].reindex(calendar, fill_value=0.0)
-        t = np.arange(len(calendar), dtype=float)
+        calendar = pd.date_range(days.min(), last_day, freq="D")
+        units = pdf.assign(day=days).set_index("day")["units"].reindex(calendar, fill_value=0.0).to_numpy()
+        weight = 0.5 ** ((last_day - calendar).days.to_numpy() / HALF_LIFE_DAYS)
+        mean = np.average(units, weights=weight)
+        known = profile(calendar)
+        weighted = known.T * weight
+        shrunk = weighted @ known + SHRINKAGE * np.eye(known.shape[1])
+        change = np.linalg.solve(shrunk, weighted @ (units - mean))
         future = pd.date_range(last_day + pd.Timedelta(days=1), periods=horizon, freq="D")
-        tf = np.arange(len(calendar), len(calendar) + horizon, dtype=float)
-
-        def design(times, dates):
-            weekday = np.zeros((len(times), 7))
-            weekday[np.arange(len(times)), dates.dayofweek] = 1.0
-            return np.column_stack([times / max(len(calendar), 1), weekday])
-
-        if len(calendar) >= 28:
-            coef, *_ = np.linalg.lstsq(design(t, calendar), series.to_numpy(), rcond=None)
-            prediction = design(tf, future) @ coef
-        else:
-            prediction = np.full(horizon, series.mean())
         return pd.DataFrame(
             {
-                "code_product": product,
+                "code_product": int(pdf["code_product"].iloc[0]),
                 "forecast_date": future.date,
-                "units_forecast": np.clip(prediction, 0.0, None),
+                "units_forecast": np.clip(mean + profile(future) @ change, 0.0, None),
             }
         )
 
     return fit
 
 
-def forecast_demand(
-    daily: DataFrame, last_day=None, horizon: int = HORIZON_DAYS, history: int = HISTORY_DAYS
-) -> DataFrame:
+def forecast_demand(daily: DataFrame, last_day=None, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Daily unit forecast per product for the ``horizon`` days after ``last_day``.
 
-    Each product's model is a least-squares fit of a linear trend plus a
-    day-of-week profile over its last ``history`` days (missing days count
-    as zero), fitted per product with ``applyInPandas``; a group holds one
-    row per day at most. ``last_day`` defaults to the latest sale day.
+    Each product's model is its mean, a linear trend and a day-of-week
+    profile over all its days since its first sale (missing days count as
+    zero). Recent days weigh more, and trend and profile shrink towards the
+    mean as far as the product has little history. A group holds one row per
+    day at most. ``last_day`` defaults to the latest sale day.
     """
     if last_day is None:
         last_day = daily.agg(F.max("day")).first()[0]
     end = pd.Timestamp(last_day)
-    recent = daily.where(F.col("day") > F.lit(end.date() - pd.Timedelta(days=history)).cast("date"))
-    recent = recent.where(F.col("day") <= F.lit(end.date()).cast("date"))
-    return recent.groupBy("code_product").applyInPandas(_fit_and_forecast(end, horizon, history), FORECAST_SCHEMA)
+    known = daily.where(F.col("day") <= F.lit(end.date()).cast("date"))
+    return known.groupBy("code_product").applyInPandas(_fit_and_forecast(end, horizon), FORECAST_SCHEMA)
 
 
 def customer_features(fact: DataFrame, orders: DataFrame, dim_customers: DataFrame) -> DataFrame:

@@ -67,13 +67,22 @@ class Warehouse:
         runs = self.table(name).committed_runs(before)
         return run_time(runs[-1]) if runs else None
 
-    def current(self, name: str, upto: str | None = None) -> DataFrame | None:
-        """Current rows of a table (as of run ``upto`` when given)."""
+    def current(
+        self, name: str, upto: str | None = None, since: dt.datetime | None = None
+    ) -> DataFrame | None:
+        """Current rows of a table (as of run ``upto`` when given).
+
+        With ``since``, only rows written after that time: a key's newest
+        version after it is its newest of all, so older versions are left out
+        before they are resolved.
+        """
         tbl = self.table(name)
         runs = tbl.committed_runs(upto=upto)
         log = tbl.read(runs)
         if log is None:
             return None
+        if since is not None:
+            log = log.where(F.col(AUDIT_UPDATED) > F.lit(since))
         if len(runs) == 1:
             # One run holds one row per key already (each run commits a
             # deduplicated delta); nothing to resolve.
@@ -150,12 +159,9 @@ class Warehouse:
 
     # Gold -----------------------------------------------------------------------------
     def _dimension_delta(self, dim: str, silver: str, rid: str) -> DataFrame | None:
-        rows = self.current(silver, upto=rid)
+        rows = self.current(silver, upto=rid, since=self.mark(dim, before=rid))
         if rows is None:
             return None
-        mark = self.mark(dim, before=rid)
-        if mark is not None:
-            rows = rows.where(F.col(AUDIT_UPDATED) > F.lit(mark))
         code = DIMENSIONS[dim][1]
         return latest_per_key(rows, [code], [AUDIT_UPDATED])
 
@@ -189,24 +195,21 @@ class Warehouse:
         again, so its totals cover the whole order.
         """
         rid = run_id(run_ts)
-        lines = self.current(ORDER_DETAILS.silver_table, upto=rid)
+        mark = self.mark(FACT, before=rid)
+        delta = self.current(ORDER_DETAILS.silver_table, upto=rid, since=mark)
         orders = self.current("silver_orders", upto=rid)
-        if lines is None:
+        if delta is None:
             return False
         if orders is None:
             orders = self.spark.createDataFrame(
                 [], "code_order bigint, code_customer bigint, code_shipper bigint, dsc_order_date timestamp"
             )
-        mark = self.mark(FACT, before=rid)
-        delta = lines
-        if mark is not None:
-            changed = lines.where(F.col(AUDIT_UPDATED) > F.lit(mark))
-            delta = changed
-            if order_scope:
-                touched = changed.where(F.col("code_order").isNotNull()).select("code_order").distinct()
-                delta = lines.join(touched, on="code_order", how="left_semi").unionByName(
-                    changed.where(F.col("code_order").isNull())
-                )
+        if mark is not None and order_scope:
+            touched = delta.where(F.col("code_order").isNotNull()).select("code_order").distinct()
+            lines = self.current(ORDER_DETAILS.silver_table, upto=rid)
+            delta = lines.join(touched, on="code_order", how="left_semi").unionByName(
+                delta.where(F.col("code_order").isNull())
+            )
         rows = gold.gold_fact_order_details(delta, orders, run_ts, literal_unknown)
         return self._commit(FACT, rows, rid, gold.FACT_KEY)
 
@@ -217,6 +220,8 @@ class Warehouse:
         run_ts: dt.datetime,
         models: Sequence[str] | None = None,
         cursor: str = TIME_CURSOR,
+        order_scope: bool = False,
+        literal_unknown: bool = False,
     ) -> DataFrame:
         """Apply a night's changes: six silver tables, three dimensions, the fact,
         the view, then the quality checks over the current tables.
@@ -231,7 +236,7 @@ class Warehouse:
         if models is not None:
             return self.quality()
         self.refresh_dimensions(run_ts)
-        self.refresh_fact(run_ts)
+        self.refresh_fact(run_ts, order_scope, literal_unknown)
         self.publish_report()
         return self.quality()
 

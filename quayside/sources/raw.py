@@ -28,6 +28,10 @@ class RawZone:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        return bool(path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path))
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 

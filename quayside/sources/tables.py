@@ -27,6 +27,14 @@ from quayside.functions.time import UTC
 
 RUN_PREFIX = "run="
 COMMITTED = "_SUCCESS"
+# Whether Spark marks a written folder as committed by itself.
+MARK_WHEN_WRITTEN = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Commit a folder that was written without its marker."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMMITTED}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True).close()
 # A run id ending in this suffix is a base: it replaces every earlier run.
 # The flag is part of the folder name, so the base takes effect at the same
 # instant its write commits.
@@ -118,19 +126,23 @@ class RunLogTable:
     def commit_if_rows(self, rid: str, df: DataFrame, cluster_by: Sequence[str] = ()) -> int:
         """Write ``df`` as run ``rid`` in one pass and return its row count.
 
-        The rows are counted while they are written; a run that wrote none
-        is removed again (this call made its folder), so an empty run leaves
-        the table and its mark unchanged.
+        The rows are counted while they are written, and the run is committed
+        only once it is known to have some. An empty run is removed again
+        (this call made its folder); if the process stops before that, the
+        folder was never committed and the table's mark has not moved.
         """
         observation = Observation(f"rows_{rid}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        self.commit(rid, counted, cluster_by)
+        self._write(rid, counted, cluster_by, committed=False)
         rows = int(observation.get.get("rows", 0) or 0)
         if rows == 0:
             fs, p = self._fs_path(self.run_dir(rid))
             fs.delete(p, True)
             if self._listed is not None:
                 self._listed = [r for r in self._listed if r != rid]
+        else:
+            mark_committed(self.spark, self.run_dir(rid))
+            self._remember(rid)
         return rows
 
     def ensure(self) -> None:
@@ -165,9 +177,18 @@ class RunLogTable:
         The rows must have the table's columns and types. With ``base`` the
         run replaces all earlier runs once committed. Returns the run id.
         """
-        self.check_schema(df)
         if base:
             rid = f"{rid}{BASE_SUFFIX}"
+        self._write(rid, df, cluster_by, committed=True)
+        self._remember(rid)
+        return rid
+
+    def _remember(self, rid: str) -> None:
+        if self._listed is not None:
+            self._listed = sorted(set(self._listed) | {rid})
+
+    def _write(self, rid: str, df: DataFrame, cluster_by: Sequence[str], committed: bool) -> None:
+        self.check_schema(df)
         if self.partition_by:
             # Range-partition on (partition columns, cluster columns): each task
             # writes a contiguous slice of days, so files stay few, and a day
@@ -176,13 +197,10 @@ class RunLogTable:
             out = df.repartitionByRange(*order).sortWithinPartitions(*order)
         else:
             out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
-        writer = out.write.mode("overwrite").option("compression", "zstd")
+        writer = out.write.mode("overwrite").option("compression", "zstd").option(MARK_WHEN_WRITTEN, str(committed).lower())
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.run_dir(rid))
-        if self._listed is not None:
-            self._listed = sorted(set(self._listed) | {rid})
-        return rid
 
     def unfinished_runs(self) -> list[str]:
         """Run folders whose write never committed (a stopped or failed run)."""

@@ -12,20 +12,24 @@ from quayside.jobs import full_build
 from quayside.plans.learning import customer_features, daily_product_units, forecast_demand, segment_customers
 
 
-def test_forecast_beats_a_zero_forecast_on_held_out_days(spark, data_root):
+def test_forecast_covers_every_product_and_beats_the_mean(spark, data_root):
     b = full_build(spark, f"{data_root}/sf0.01")
     daily = daily_product_units(b.silver_order_details, b.silver_orders).cache()
     last = daily.agg(F.max("day")).first()[0]
     cutoff = last - dt.timedelta(days=28)
-    forecast = forecast_demand(daily.where(F.col("day") <= F.lit(cutoff)), last_day=cutoff)
-    actual = daily.where(F.col("day") > F.lit(cutoff))
-    joined = forecast.join(
-        actual.withColumnRenamed("day", "forecast_date"), on=["code_product", "forecast_date"], how="left"
-    ).fillna(0.0, subset=["units"])
-    scores = joined.agg(
-        F.avg(F.abs(F.col("units_forecast") - F.col("units"))).alias("model"), F.avg(F.abs("units")).alias("zero")
+    known = daily.where(F.col("day") <= F.lit(cutoff))
+    forecast = forecast_demand(known, last_day=cutoff).cache()
+    assert forecast.count() == 28 * known.select("code_product").distinct().count()
+    mean = known.groupBy("code_product").agg(
+        (F.sum("units") / (F.datediff(F.lit(cutoff), F.min("day")) + 1)).alias("mean")
+    )
+    actual = daily.where(F.col("day") > F.lit(cutoff)).withColumnRenamed("day", "forecast_date")
+    joined = forecast.join(actual, on=["code_product", "forecast_date"], how="left").fillna(0.0, subset=["units"])
+    scores = joined.join(mean, on="code_product").agg(
+        F.avg(F.pow(F.col("units_forecast") - F.col("units"), F.lit(2))).alias("model"),
+        F.avg(F.pow(F.col("mean") - F.col("units"), F.lit(2))).alias("mean"),
     ).first()
-    assert scores.model < scores.zero
+    assert scores.model < scores.mean
     assert forecast.where(F.col("units_forecast") < 0).count() == 0
 
 

@@ -12,11 +12,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from quayside import jobs
 from quayside.entities import ALL, BY_NAME
 from quayside.functions.time import UTC
 from quayside.plans.gold import product_per_country
 from quayside.plans.ingest import bronze_rows, bronze_table, ingest_entity
 from quayside.plans.warehouse import BATCH_CURSOR, Warehouse
+from quayside.sources.tables import RunLogTable
 
 RUN_1 = dt.datetime(2024, 1, 2, 1, 5, tzinfo=UTC)
 RUN_2 = dt.datetime(2024, 1, 3, 1, 5, tzinfo=UTC)
@@ -187,3 +189,20 @@ def test_literal_unknown_joins_the_unknown_member(night_one):
     view = product_per_country(fact, wh.current("gold_dim_products"), wh.current("gold_dim_customers"))
     missing = view.where(F.col("mtr_product_price").isNull()).collect()
     assert {r.dsc_product_name for r in missing} == {"N/A"}
+
+
+def test_a_stopped_empty_run_does_not_move_the_mark(spark, tmp_path, monkeypatch):
+    table = RunLogTable(spark, str(tmp_path / "t"))
+    table.commit("1", spark.range(2))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(RunLogTable, "_fs_path", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            table.commit_if_rows("2", spark.range(0))
+    assert RunLogTable(spark, str(tmp_path / "t")).committed_runs() == ["1"]
+    assert table.commit_if_rows("3", spark.range(1)) == 1
+    assert RunLogTable(spark, str(tmp_path / "t")).committed_runs() == ["1", "3"]
+
+
+def test_marks_of_missing_tables_are_the_floor(spark, tmp_path):
+    marks = jobs.high_water_marks(spark, str(tmp_path))
+    assert marks.count() == 6
