@@ -32,6 +32,7 @@ from quayside.sources import landing as _landing
 from quayside.sources.raw import RawZone
 from quayside.sources.raw import landed_until as _landed_until
 from quayside.sources.tables import RunLogTable as _RunLogTable
+from quayside.sources.tables import run_id as _run_id
 from quayside.streaming import jobs as _streams
 
 
@@ -47,12 +48,15 @@ def full_build(spark: SparkSession, root: str, literal_unknown: bool = False) ->
     return FullBuild(raw_bronze(spark, root), literal_unknown=literal_unknown)
 
 
-def _table(name: str, literal_unknown: bool = False):
+def _table(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return full_build(spark, root, literal_unknown).table(name)
+        bronze = raw_bronze(spark, root)
+        written = _fresh_warehouse(spark).refresh_table(name, bronze, _DEFAULT_RUN_TS)
+        # Without any row no table was written; the lazy build has its columns.
+        return FullBuild(bronze).table(name) if written is None else written
 
     job.__name__ = name
-    job.__doc__ = f"{name} of a full build over the raw folder's bronze tables."
+    job.__doc__ = f"{name} built from the raw folder's bronze tables, written to a new warehouse and read back."
     return job
 
 
@@ -313,17 +317,32 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
 # Landing lines -------------------------------------------------------------------
 
 
-def load_landing_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Valid order-line export lines parsed with the declared schema."""
+def _landing_tables(spark: SparkSession, base: str) -> tuple[_RunLogTable, _RunLogTable]:
+    """The bronze order lines and the quarantine that landed lines are loaded into."""
+    return (
+        _RunLogTable(
+            spark, f"{base}/bronze_order_details", partition_by=["created_day"], schema=_streams.LANDED_BRONZE_SCHEMA
+        ),
+        _RunLogTable(spark, f"{base}/quarantine_landing_lines", schema=_streams.QUARANTINE_SCHEMA),
+    )
+
+
+def _load_landing(spark: SparkSession, root: str) -> tuple[_RunLogTable, _RunLogTable]:
     use_warehouse_time_zone(spark)
+    bronze, quarantine = _landing_tables(spark, scratch_folder(spark, "landing"))
     classified = _landing.classify_lines(RawZone(spark, root).landing_lines())
-    return _landing.parse_valid_lines(classified, _ORDER_DETAILS)
+    _landing.load_landing_batch(classified, _ORDER_DETAILS, bronze, quarantine, _run_id(_DEFAULT_RUN_TS))
+    return bronze, quarantine
+
+
+def load_landing_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Valid order-line export lines, appended to bronze; invalid lines go to the quarantine."""
+    return _load_landing(spark, root)[0].read().drop("created_day", "run")
 
 
 def quarantine_landing_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Export lines that do not parse under their entity's declared schema."""
-    use_warehouse_time_zone(spark)
-    return _landing.quarantined_lines(_landing.classify_lines(RawZone(spark, root).landing_lines()))
+    """Export lines that do not parse under their entity's declared schema, as written to the quarantine."""
+    return _load_landing(spark, root)[1].read().drop("run")
 
 
 def landing_load_report(spark: SparkSession, root: str) -> DataFrame:
@@ -350,14 +369,7 @@ def stream_landing_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     use_warehouse_time_zone(spark)
     base = scratch_folder(spark, "stream")
     lines = RawZone(spark, root).stream("landing_lines", _streams.LANDING_SCHEMA)
-    return _streams.stream_landing_to_bronze(
-        lines,
-        _RunLogTable(
-            spark, f"{base}/bronze_order_details", partition_by=["created_day"], schema=_streams.LANDED_BRONZE_SCHEMA
-        ),
-        _RunLogTable(spark, f"{base}/quarantine_landing_lines", schema=_streams.QUARANTINE_SCHEMA),
-        f"{base}/_checkpoint",
-    )
+    return _streams.stream_landing_to_bronze(lines, *_landing_tables(spark, base), f"{base}/_checkpoint")
 
 
 def stream_silver_order_details(spark: SparkSession, root: str) -> DataFrame:

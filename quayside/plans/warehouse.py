@@ -35,6 +35,18 @@ DIMENSIONS = {
     "gold_dim_shippers": ("sk_shipper", "code_shipper"),
 }
 FACT = "gold_fact_order_details"
+SILVER_TABLES = [e.silver_table for e in SILVER_ORDER]
+# Silver is partitioned by the hour in which its rows were last written.
+UPDATED_HOUR = "updated_hour"
+
+# The silver tables to refresh for a table; silver tables not listed need only themselves.
+BUILT_FROM = {
+    "silver_order_details": ("silver_products", "silver_order_details"),
+    "gold_dim_customers": ("silver_customers",),
+    "gold_dim_products": ("silver_categories", "silver_products"),
+    "gold_dim_shippers": ("silver_shippers",),
+    FACT: ("silver_products", "silver_orders", "silver_order_details"),
+}
 
 
 class Warehouse:
@@ -48,7 +60,8 @@ class Warehouse:
     # Tables -----------------------------------------------------------------------
     def table(self, name: str) -> RunLogTable:
         if name not in self._tables:
-            self._tables[name] = RunLogTable(self.spark, f"{self.root}/{name}")
+            hours = [UPDATED_HOUR] if name in SILVER_TABLES else []
+            self._tables[name] = RunLogTable(self.spark, f"{self.root}/{name}", partition_by=hours)
         return self._tables[name]
 
     @staticmethod
@@ -86,8 +99,8 @@ class Warehouse:
         if len(runs) == 1:
             # One run holds one row per key already (each run commits a
             # deduplicated delta); nothing to resolve.
-            return log.drop("run")
-        return resolve_latest(log.drop("run"), self.keys(name))
+            return log.drop("run", UPDATED_HOUR)
+        return resolve_latest(log.drop("run", UPDATED_HOUR), self.keys(name))
 
     def compact(self, name: str) -> str | None:
         """Rewrite a table's current rows as one base run replacing its run log.
@@ -102,16 +115,31 @@ class Warehouse:
             return None
         current = self.current(name)
         last = runs[-1][: -len(BASE_SUFFIX)] if runs[-1].endswith(BASE_SUFFIX) else runs[-1]
-        return tbl.commit(last, current, cluster_by=self.keys(name), base=True)
+        rows, order = self._layout(name, current, self.keys(name))
+        return tbl.commit(last, rows, cluster_by=order, base=True, by_range=True)
+
+    @staticmethod
+    def _layout(name: str, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """A table's rows with their partition column, and the columns that order them."""
+        if name not in SILVER_TABLES:
+            return rows, list(keys)
+        return rows.withColumn(UPDATED_HOUR, F.date_format(AUDIT_UPDATED, "yyyy-MM-dd_HH")), [AUDIT_UPDATED, *keys]
 
     def _commit(
         self, name: str, rows: DataFrame, rid: str, cluster_by: Sequence[str], known_nonempty: bool = False
     ) -> bool:
-        """Commit a run's rows; a run without rows leaves no trace."""
+        """Commit a run's rows; a run without rows leaves no trace.
+
+        The first build holds most rows, so each of its files gets its own
+        slice of the keys. A night's delta is sorted within its tasks only,
+        until a compaction lays the whole table out again.
+        """
+        first = not self.table(name).committed_runs(before=rid)
+        rows, order = self._layout(name, rows, cluster_by)
         if known_nonempty:
-            self.table(name).commit(rid, rows, cluster_by=cluster_by)
+            self.table(name).commit(rid, rows, cluster_by=order, by_range=first)
             return True
-        return self.table(name).commit_if_rows(rid, rows, cluster_by=cluster_by) > 0
+        return self.table(name).commit_if_rows(rid, rows, cluster_by=order, by_range=first) > 0
 
     # Silver -------------------------------------------------------------------------
     def _consumed_batches(self, name: str, before: str) -> DataFrame | None:
@@ -213,6 +241,21 @@ class Warehouse:
         rows = gold.gold_fact_order_details(delta, orders, run_ts, literal_unknown)
         return self._commit(FACT, rows, rid, gold.FACT_KEY)
 
+    def refresh_table(self, name: str, bronze: Mapping[str, DataFrame], run_ts: dt.datetime) -> DataFrame | None:
+        """Upsert one silver or gold table, after the silver tables it is built from.
+
+        Returns its current rows as read back, or nothing if it has never had any.
+        """
+        needed = BUILT_FROM.get(name, (name,))
+        for entity in SILVER_ORDER:
+            if entity.silver_table in needed:
+                self.refresh_silver(entity, bronze[entity.name], run_ts)
+        if name in DIMENSIONS:
+            self.refresh_dimensions(run_ts)
+        elif name == FACT:
+            self.refresh_fact(run_ts)
+        return self.current(name)
+
     # The whole refresh -----------------------------------------------------------------
     def refresh(
         self,

@@ -123,7 +123,9 @@ class RunLogTable:
         return rid in self.committed_runs()
 
     # Writing --------------------------------------------------------------------
-    def commit_if_rows(self, rid: str, df: DataFrame, cluster_by: Sequence[str] = ()) -> int:
+    def commit_if_rows(
+        self, rid: str, df: DataFrame, cluster_by: Sequence[str] = (), by_range: bool | None = None
+    ) -> int:
         """Write ``df`` as run ``rid`` in one pass and return its row count.
 
         The rows are counted while they are written, and the run is committed
@@ -132,8 +134,7 @@ class RunLogTable:
         folder was never committed and the table's mark has not moved.
         """
         observation = Observation(f"rows_{rid}")
-        counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        self._write(rid, counted, cluster_by, committed=False)
+        self._write(rid, df, cluster_by, committed=False, by_range=by_range, observation=observation)
         rows = int(observation.get.get("rows", 0) or 0)
         if rows == 0:
             fs, p = self._fs_path(self.run_dir(rid))
@@ -171,15 +172,25 @@ class RunLogTable:
         if got != expected:
             raise ValueError(f"schema mismatch for {self.path}: expected {expected}, got {got}")
 
-    def commit(self, rid: str, df: DataFrame, cluster_by: Sequence[str] = (), base: bool = False) -> str:
+    def commit(
+        self,
+        rid: str,
+        df: DataFrame,
+        cluster_by: Sequence[str] = (),
+        base: bool = False,
+        by_range: bool | None = None,
+    ) -> str:
         """Write ``df`` as run ``rid``, replacing an earlier attempt of that run.
 
         The rows must have the table's columns and types. With ``base`` the
-        run replaces all earlier runs once committed. Returns the run id.
+        run replaces all earlier runs once committed. ``by_range`` gives each
+        file its own slice of the cluster columns, so that readers can skip
+        files; without it only tables with partition columns are laid out so.
+        Returns the run id.
         """
         if base:
             rid = f"{rid}{BASE_SUFFIX}"
-        self._write(rid, df, cluster_by, committed=True)
+        self._write(rid, df, cluster_by, committed=True, by_range=by_range)
         self._remember(rid)
         return rid
 
@@ -187,16 +198,27 @@ class RunLogTable:
         if self._listed is not None:
             self._listed = sorted(set(self._listed) | {rid})
 
-    def _write(self, rid: str, df: DataFrame, cluster_by: Sequence[str], committed: bool) -> None:
+    def _write(
+        self,
+        rid: str,
+        df: DataFrame,
+        cluster_by: Sequence[str],
+        committed: bool,
+        by_range: bool | None = None,
+        observation: Observation | None = None,
+    ) -> None:
         self.check_schema(df)
-        if self.partition_by:
-            # Range-partition on (partition columns, cluster columns): each task
-            # writes a contiguous slice of days, so files stay few, and a day
-            # holding many rows still splits across tasks by the cluster order.
-            order = [*self.partition_by, *cluster_by]
-            out = df.repartitionByRange(*order).sortWithinPartitions(*order)
-        else:
-            out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
+        order = [*self.partition_by, *cluster_by]
+        if by_range is None:
+            by_range = bool(self.partition_by)
+        # Range-partition on (partition columns, cluster columns): each task
+        # writes a contiguous slice of days, so files stay few, and a day
+        # holding many rows still splits across tasks by the cluster order.
+        out = df.repartitionByRange(*order) if order and by_range else df
+        out = out.sortWithinPartitions(*order) if order else out
+        if observation is not None:
+            # Counted after the exchange, whose sampling pass would count rows twice.
+            out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = out.write.mode("overwrite").option("compression", "zstd").option(MARK_WHEN_WRITTEN, str(committed).lower())
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)

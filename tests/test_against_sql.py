@@ -91,3 +91,13 @@ ODD_CASES = sorted(set(CASES) - {"stream_silver_order_details", "stream_hourly_c
 def test_odd_tables(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("name", ["load_landing_lines", "quarantine_landing_lines"])
+def test_landed_lines_of_the_large_tables(spark, data_root, name):
+    """The smaller folders hold no valid order lines, so the load is also compared where it has some."""
+    job, sql = CASES[name]
+    folder = f"{data_root}/sf0.1"
+    result = job(spark, folder)
+    assert not result.isEmpty()
+    assert_same(result, folder, sql)

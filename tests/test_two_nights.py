@@ -206,3 +206,19 @@ def test_a_stopped_empty_run_does_not_move_the_mark(spark, tmp_path, monkeypatch
 def test_marks_of_missing_tables_are_the_floor(spark, tmp_path):
     marks = jobs.high_water_marks(spark, str(tmp_path))
     assert marks.count() == 6
+
+
+def test_silver_is_partitioned_by_hour_and_keeps_creation_times(night_one, tmp_path):
+    spark, _, _ = night_one
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for rows, run_ts in ((night_1(), RUN_1), (night_2(), RUN_2)):
+        bronze = {"products": _source(spark, rows, "products"), "categories": _source(spark, rows, "categories")}
+        current = wh.refresh_table("gold_dim_products", bronze, run_ts)
+    folders = sorted(p.name for p in (tmp_path / "wh" / "silver_products").glob("run=*/updated_hour=*"))
+    assert folders == ["updated_hour=2024-01-02_01", "updated_hour=2024-01-03_01"]
+    audits = {r.code_product: (r.audit_created_at.day, r.audit_updated_at.day) for r in current.collect()}
+    assert audits == {10: (2, 3), 11: (2, 2), 12: (2, 2), -1: (2, 3)}
+    wh.compact("silver_products")
+    folders = sorted(p.name for p in (tmp_path / "wh" / "silver_products").glob("run=*-base/updated_hour=*"))
+    assert folders == ["updated_hour=2024-01-02_01", "updated_hour=2024-01-03_01"]
+    assert wh.current("silver_products").count() == 3
