@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.entities import ORDER_DETAILS, PRODUCTS, Entity
+from quayside.entities import ORDER_DETAILS, Entity
 from quayside.functions.time import UTC
 from quayside.operators.dimensional import project_rename
 from quayside.operators.incremental import changed_since, latest_per_key, with_audit
@@ -73,19 +73,3 @@ def build_silver(
             raise ValueError("order lines need the silver products of the same run")
         rows = attach_line_price(rows, products)
     return with_audit(rows, run_ts)
-
-
-def silver_categories(bronze: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    from quayside.entities import CATEGORIES
-
-    return build_silver(bronze, CATEGORIES, run_ts)
-
-
-def silver_products(bronze: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return build_silver(bronze, PRODUCTS, run_ts)
-
-
-def silver_order_details(
-    bronze: DataFrame, products: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS
-) -> DataFrame:
-    return build_silver(bronze, ORDER_DETAILS, run_ts, products=products)

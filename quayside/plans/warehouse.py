@@ -143,8 +143,15 @@ class Warehouse:
 
     # Silver -------------------------------------------------------------------------
     def _consumed_batches(self, name: str, before: str) -> DataFrame | None:
+        """Batches taken by silver's committed runs.
+
+        A run records its batches before it writes its rows. Those of a run
+        that stopped in between come after silver's last run and are open
+        again; the next run takes and records them with its own.
+        """
+        done = self.table(name).committed_runs(before)
         log = self.table(f"_batches_{name}")
-        df = log.read(log.committed_runs(before))
+        df = log.read(log.committed_runs(upto=done[-1])) if done else None
         return None if df is None else df.select("landed_at")
 
     def refresh_silver(
@@ -180,10 +187,9 @@ class Warehouse:
                 rows = rows.withColumn("mtr_product_price", F.lit(None).cast(PRODUCTS.schema["Price"].dataType))
             else:
                 rows = attach_line_price(rows, products)
-        written = self._commit(name, with_audit(rows, run_ts), rid, [entity.silver_key], known_nonempty)
         if cursor == BATCH_CURSOR:
             self.table(f"_batches_{name}").commit(rid, source.select("landed_at").distinct())
-        return written
+        return self._commit(name, with_audit(rows, run_ts), rid, [entity.silver_key], known_nonempty)
 
     # Gold -----------------------------------------------------------------------------
     def _dimension_delta(self, dim: str, silver: str, rid: str) -> DataFrame | None:

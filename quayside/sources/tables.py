@@ -119,9 +119,6 @@ class RunLogTable:
         runs.sort()
         return runs
 
-    def is_committed(self, rid: str) -> bool:
-        return rid in self.committed_runs()
-
     # Writing --------------------------------------------------------------------
     def commit_if_rows(
         self, rid: str, df: DataFrame, cluster_by: Sequence[str] = (), by_range: bool | None = None
@@ -224,20 +221,6 @@ class RunLogTable:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.run_dir(rid))
 
-    def unfinished_runs(self) -> list[str]:
-        """Run folders whose write never committed (a stopped or failed run)."""
-        fs, p = self._fs_path(self.path)
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(RUN_PREFIX):
-                rid = name[len(RUN_PREFIX):]
-                if not self._exists(f"{self.run_dir(rid)}/{COMMITTED}"):
-                    out.append(rid)
-        return sorted(out)
-
     # Reading --------------------------------------------------------------------
     def read(self, runs: Sequence[str] | None = None) -> DataFrame | None:
         """Rows of the committed runs (or of ``runs``), with a ``run`` column."""
@@ -249,7 +232,3 @@ class RunLogTable:
         if self.schema is not None:
             reader = reader.schema(T.StructType([*self.schema.fields, T.StructField("run", T.StringType())]))
         return reader.parquet(*paths)
-
-    def read_rows(self, columns: Sequence[str]) -> DataFrame | None:
-        df = self.read()
-        return None if df is None else df.select(*columns)

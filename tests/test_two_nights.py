@@ -222,3 +222,25 @@ def test_silver_is_partitioned_by_hour_and_keeps_creation_times(night_one, tmp_p
     folders = sorted(p.name for p in (tmp_path / "wh" / "silver_products").glob("run=*-base/updated_hour=*"))
     assert folders == ["updated_hour=2024-01-02_01", "updated_hour=2024-01-03_01"]
     assert wh.current("silver_products").count() == 3
+
+
+def test_batch_of_a_stopped_run_is_taken_once(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    shippers = BY_NAME["shippers"]
+    landed = lambda rows, at: spark.createDataFrame(rows, shippers.schema).withColumn("landed_at", F.lit(at))
+    first = landed([(1, "Swift", "555", T1, T1)], RUN_1)
+    both = first.unionByName(landed([(None, "Nameless", "556", T1, T1)], RUN_2))
+    wh.refresh_silver(shippers, first, RUN_1, BATCH_CURSOR)
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(wh, "_commit", stop)
+        with pytest.raises(InterruptedError):
+            wh.refresh_silver(shippers, both, RUN_2, BATCH_CURSOR)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    day = dt.timedelta(days=1)
+    assert wh.refresh_silver(shippers, both, RUN_2 + day, BATCH_CURSOR)
+    assert not wh.refresh_silver(shippers, both, RUN_2 + 2 * day, BATCH_CURSOR)
+    assert sorted(r.dsc_shipper_name for r in wh.current("silver_shippers").collect()) == ["Nameless", "Swift"]
