@@ -72,6 +72,25 @@ gold_dim_shippers = _table("gold_dim_shippers")
 gold_fact_order_details = _table("gold_fact_order_details")
 
 
+def gold_dim_order_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Order dates with year, quarter, month and weekday, under the fact's date keys."""
+    return _gold.gold_dim_order_dates(full_build(spark, root).silver_orders)
+
+
+def gold_fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order with its keys, total value and item count."""
+    b = full_build(spark, root)
+    return _gold.gold_fact_orders(b.silver_order_details, b.silver_orders)
+
+
+def fact_from_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact with keys looked up in the dimensions; missing codes and orphans are told apart."""
+    b = full_build(spark, root)
+    return _gold.fact_from_dimensions(
+        b.silver_order_details, b.silver_orders, b.gold_dim_products, b.gold_dim_customers, b.gold_dim_shippers
+    )
+
+
 def product_per_country(spark: SparkSession, root: str) -> DataFrame:
     """The reporting view of a full build, published as a view evaluated on read."""
     report = full_build(spark, root).product_per_country
@@ -254,6 +273,12 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     return _history.product_price_history(raw_bronze(spark, root)["products"])
 
 
+def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Units and orders in the four weeks before and after each price change."""
+    b = full_build(spark, root)
+    return _history.price_change_effect(product_price_history(spark, root), b.silver_order_details, b.silver_orders)
+
+
 def order_line_price_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Current order lines valued at the price in force when they last changed."""
     bronze = raw_bronze(spark, root)

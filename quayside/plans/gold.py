@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import UNKNOWN_KEY_TEXT, foreign_key, surrogate_key, timestamp_key
@@ -98,39 +98,49 @@ def gold_dim_shippers(shippers: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS)
     return with_audit(dim_shippers_rows(shippers), run_ts)
 
 
-def fact_rows(lines: DataFrame, orders: DataFrame, literal_unknown: bool = False) -> DataFrame:
-    """Fact rows (without audit columns) for the given silver order lines.
-
-    Lines reduce to one per (order, product), NULL a value, keeping the
-    highest order-line id. Order measures (total of quantity × price and
-    count of non-NULL products) are summed over the kept lines of each
-    non-NULL order; a NULL order gets NULL measures. Aggregating, rather
-    than a window per order, lets every task pre-reduce before the
-    shuffle, so a very large order or many NULL orders stay cheap.
-    """
-    kept = latest_per_key(
+def lines_per_product(lines: DataFrame) -> DataFrame:
+    """One line per (order, product), NULL a value: the one with the highest id."""
+    return latest_per_key(
         lines.select("code_order", "code_product", "code_order_detail", "mtr_quantity", "mtr_product_price"),
         ["code_order", "code_product"],
         ["code_order_detail"],
     )
-    amount = line_amount("mtr_quantity", "mtr_product_price")
-    per_order = (
+
+
+def order_measures(kept: DataFrame) -> DataFrame:
+    """Total value and number of non-NULL products of each non-NULL order.
+
+    Aggregating, rather than a window per order, lets every task pre-reduce
+    before the shuffle, so a very large order stays cheap.
+    """
+    return (
         kept.where(F.col("code_order").isNotNull())
         .groupBy("code_order")
         .agg(
-            F.sum(amount).cast(MONEY).alias("mtr_order_total_value"),
+            F.sum(line_amount("mtr_quantity", "mtr_product_price")).cast(MONEY).alias("mtr_order_total_value"),
             F.count("code_product").alias("mtr_items_per_order"),
         )
     )
-    header = orders.where(F.col("code_order").isNotNull()).select(
+
+
+def order_headers(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("code_order").isNotNull()).select(
         "code_order", "code_customer", "code_shipper", "dsc_order_date"
     )
+
+
+def measured_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per (order, product) with the codes and measures of its order.
+
+    A NULL order has no codes and NULL measures.
+    """
+    kept = lines_per_product(lines)
     # Lines without an order match nothing, so they bypass both joins: in a
     # sort-merge join every NULL key would land in the same task.
     with_order = (
         kept.where(F.col("code_order").isNotNull())
-        .join(per_order, on="code_order", how="left")
-        .join(header, on="code_order", how="left")
+        .join(order_measures(kept), on="code_order", how="left")
+        .join(order_headers(orders), on="code_order", how="left")
     )
     without_order = kept.where(F.col("code_order").isNull()).select(
         "*",
@@ -140,19 +150,32 @@ def fact_rows(lines: DataFrame, orders: DataFrame, literal_unknown: bool = False
         F.lit(None).cast("bigint").alias("code_shipper"),
         F.lit(None).cast("timestamp").alias("dsc_order_date"),
     )
-    joined = with_order.unionByName(without_order)
-    return joined.select(
+    return with_order.unionByName(without_order)
+
+
+def _line_measures() -> list[Column]:
+    return [
+        F.col("mtr_quantity"),
+        F.col("mtr_product_price").cast(MONEY).alias("mtr_product_price"),
+        line_amount("mtr_quantity", "mtr_product_price").alias("mtr_prod_total_amount"),
+        F.col("mtr_order_total_value"),
+        allocate_evenly("mtr_order_total_value", "mtr_items_per_order").alias("mtr_order_total_value_allocated"),
+        F.col("mtr_items_per_order"),
+    ]
+
+
+def fact_rows(lines: DataFrame, orders: DataFrame, literal_unknown: bool = False) -> DataFrame:
+    """Fact rows (without audit columns) for the given silver order lines.
+
+    Order measures are summed over the given lines only.
+    """
+    return measured_lines(lines, orders).select(
         F.col("code_order").alias("dd_code_order"),
         foreign_key("code_product", literal_unknown).alias("sk_product"),
         foreign_key("code_customer", literal_unknown).alias("sk_customer"),
         foreign_key("code_shipper", literal_unknown).alias("sk_shipper"),
         timestamp_key("dsc_order_date", literal_unknown).alias("sk_date_order"),
-        "mtr_quantity",
-        F.col("mtr_product_price").cast(MONEY).alias("mtr_product_price"),
-        amount.alias("mtr_prod_total_amount"),
-        "mtr_order_total_value",
-        allocate_evenly("mtr_order_total_value", "mtr_items_per_order").alias("mtr_order_total_value_allocated"),
-        "mtr_items_per_order",
+        *_line_measures(),
     )
 
 
@@ -166,6 +189,87 @@ def gold_fact_order_details(
     return with_audit(fact_rows(lines, orders, literal_unknown), run_ts)
 
 
+def gold_dim_order_dates(orders: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Order dates with their calendar parts, under the keys the fact gives them.
+
+    Each distinct order timestamp has one row, and a missing date has one as
+    well, so every date key of the fact finds exactly one row.
+    """
+    dates = orders.where(F.col("dsc_order_date").isNotNull()).select("dsc_order_date").distinct()
+    missing = orders.sparkSession.range(1).select(F.lit(None).cast("timestamp").alias("dsc_order_date"))
+    date = F.col("dsc_order_date")
+    rows = dates.unionByName(missing).select(
+        timestamp_key(date).alias("sk_date_order"),
+        date,
+        F.to_date(date).alias("order_date"),
+        F.year(date).alias("order_year"),
+        F.quarter(date).alias("order_quarter"),
+        F.month(date).alias("order_month"),
+        (F.weekday(date) + 1).alias("order_weekday"),
+    )
+    return with_audit(rows, run_ts)
+
+
+def gold_fact_orders(lines: DataFrame, orders: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """One row per order with its keys, total value and item count.
+
+    Orders without lines have no total and no items; lines whose order has no
+    header still form an order, with the keys of missing values.
+    """
+    joined = order_headers(orders).join(order_measures(lines_per_product(lines)), on="code_order", how="full_outer")
+    rows = joined.select(
+        F.col("code_order").alias("dd_code_order"),
+        foreign_key("code_customer").alias("sk_customer"),
+        foreign_key("code_shipper").alias("sk_shipper"),
+        timestamp_key("dsc_order_date").alias("sk_date_order"),
+        "mtr_order_total_value",
+        F.coalesce("mtr_items_per_order", F.lit(0)).cast("bigint").alias("mtr_items_per_order"),
+    )
+    return with_audit(rows, run_ts)
+
+
+def _look_up(rows: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
+    """Add a dimension's key of each row's code, and whether the code was found, missing or an orphan."""
+    code, key = f"code_{name}", f"sk_{name}"
+    members = dimension.where(F.col(code).isNotNull() & (F.col(key) != UNKNOWN_KEY_TEXT)).select(code, key)
+    status = F.when(F.col(code).isNull(), "missing").when(F.col(key).isNull(), "orphan").otherwise("found")
+    return rows.join(members, on=code, how="left").withColumns(
+        {f"{name}_match": status, key: F.coalesce(key, F.lit(UNKNOWN_KEY_TEXT))}
+    )
+
+
+def fact_from_dimensions(
+    lines: DataFrame,
+    orders: DataFrame,
+    dim_products: DataFrame,
+    dim_customers: DataFrame,
+    dim_shippers: DataFrame,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+) -> DataFrame:
+    """The sales fact with its keys looked up in the dimensions.
+
+    A code that is missing, or that its dimension lacks (an orphan), points at
+    the unknown member, and the ``*_match`` columns tell which it is. So each
+    key has exactly one dimension row.
+    """
+    rows = measured_lines(lines, orders)
+    for name, dimension in (("product", dim_products), ("customer", dim_customers), ("shipper", dim_shippers)):
+        rows = _look_up(rows, dimension, name)
+    rows = rows.select(
+        F.col("code_order").alias("dd_code_order"),
+        "code_product",
+        "sk_product",
+        "product_match",
+        "sk_customer",
+        "customer_match",
+        "sk_shipper",
+        "shipper_match",
+        timestamp_key("dsc_order_date").alias("sk_date_order"),
+        *_line_measures(),
+    )
+    return with_audit(rows, run_ts)
+
+
 def product_per_country(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Product name, unit price and customer country for every fact row.
 

@@ -160,6 +160,20 @@ FROM (SELECT *, lag(price) OVER w AS old_price, row_number() OVER w AS n
       WINDOW w AS (PARTITION BY ProductID ORDER BY updated_at))
 WHERE n > 1 AND price IS DISTINCT FROM old_price"""
 
+_SOLD = {
+    "before": "s.sold >= c.changed_at - INTERVAL 28 DAYS AND s.sold < c.changed_at",
+    "after": "s.sold >= c.changed_at AND s.sold < c.changed_at + INTERVAL 28 DAYS",
+}
+PRICE_CHANGE_EFFECT_SQL = gold_ctes() + f"""
+SELECT c.ProductID, c.changed_at, c.old_price, c.new_price,
+       {", ".join(f"COALESCE(sum(s.quantity) FILTER (WHERE {when}), 0) AS units_{side}" for side, when in _SOLD.items())},
+       {", ".join(f"count(DISTINCT s.code_order) FILTER (WHERE {when}) AS orders_{side}" for side, when in _SOLD.items())}
+FROM ({PRODUCT_PRICE_HISTORY_SQL}) c
+LEFT JOIN (SELECT l.code_product, l.code_order, l.mtr_quantity AS quantity, o.dsc_order_date AS sold
+           FROM silver_order_details l JOIN silver_orders o ON l.code_order = o.code_order
+           WHERE o.dsc_order_date IS NOT NULL) s ON s.code_product = c.ProductID
+GROUP BY ALL"""
+
 _L = "OrderDetailID, OrderID, ProductID, Quantity, created_at, updated_at"
 _P_TIE = ", ".join(f"{c} DESC NULLS LAST" for c in PRODUCTS.tie_columns)
 

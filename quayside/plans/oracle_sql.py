@@ -146,3 +146,48 @@ GOLD_DIM_SHIPPERS_SQL = gold_ctes() + "SELECT * FROM gold_dim_shippers"
 GOLD_FACT_ORDER_DETAILS_SQL = gold_ctes() + "SELECT * FROM gold_fact_order_details"
 PRODUCT_PER_COUNTRY_SQL = gold_ctes() + PRODUCT_PER_COUNTRY_BODY
 PRODUCT_PER_COUNTRY_LITERAL_UNKNOWN_SQL = gold_ctes(literal_unknown=True) + PRODUCT_PER_COUNTRY_BODY
+
+GOLD_DIM_ORDER_DATES_SQL = gold_ctes() + f"""
+SELECT {_h(f"COALESCE({_TS_TEXT.format(c='dsc_order_date')}, '-1')")} AS sk_date_order, dsc_order_date,
+       CAST(dsc_order_date AT TIME ZONE 'UTC' AS DATE) AS order_date,
+       year(dsc_order_date AT TIME ZONE 'UTC') AS order_year, quarter(dsc_order_date AT TIME ZONE 'UTC') AS order_quarter,
+       month(dsc_order_date AT TIME ZONE 'UTC') AS order_month, isodow(dsc_order_date AT TIME ZONE 'UTC') AS order_weekday,
+       {RUN_TS_SQL} AS audit_created_at, {RUN_TS_SQL} AS audit_updated_at
+FROM (SELECT dsc_order_date FROM silver_orders UNION SELECT NULL)"""
+
+# Order measures repeat on every fact row of an order.
+GOLD_FACT_ORDERS_SQL = gold_ctes() + f"""
+SELECT code_order AS dd_code_order,
+       {_h("COALESCE(CAST(o.code_customer AS VARCHAR), '-1')")} AS sk_customer,
+       {_h("COALESCE(CAST(o.code_shipper AS VARCHAR), '-1')")} AS sk_shipper,
+       {_h(f"COALESCE({_TS_TEXT.format(c='o.dsc_order_date')}, '-1')")} AS sk_date_order,
+       f.total AS mtr_order_total_value, COALESCE(f.items, 0) AS mtr_items_per_order,
+       {RUN_TS_SQL} AS audit_created_at, {RUN_TS_SQL} AS audit_updated_at
+FROM (SELECT code_order FROM silver_orders UNION SELECT code_order FROM silver_order_details)
+LEFT JOIN silver_orders o USING (code_order)
+LEFT JOIN (SELECT dd_code_order AS code_order, any_value(mtr_order_total_value) AS total,
+                  any_value(mtr_items_per_order) AS items
+           FROM gold_fact_order_details GROUP BY 1) f USING (code_order)
+WHERE code_order IS NOT NULL"""
+
+
+def _looked_up(name: str, code: str) -> str:
+    return (
+        f"COALESCE({name}.sk_{name}, '-1') AS sk_{name}, CASE WHEN {code} IS NULL THEN 'missing' "
+        f"WHEN {name}.sk_{name} IS NULL THEN 'orphan' ELSE 'found' END AS {name}_match"
+    )
+
+
+def _members(name: str, code: str) -> str:
+    return f"LEFT JOIN (SELECT * FROM gold_dim_{name}s WHERE sk_{name} <> '-1') {name} ON {name}.code_{name} = {code}"
+
+
+FACT_FROM_DIMENSIONS_SQL = gold_ctes() + f"""
+SELECT f.dd_code_order, l.code_product, {_looked_up("product", "l.code_product")},
+       {_looked_up("customer", "o.code_customer")}, {_looked_up("shipper", "o.code_shipper")},
+       f.* EXCLUDE (dd_code_order, sk_product, sk_customer, sk_shipper)
+FROM (SELECT DISTINCT code_order, code_product FROM silver_order_details) l
+JOIN gold_fact_order_details f ON f.dd_code_order IS NOT DISTINCT FROM l.code_order
+     AND f.sk_product = {_h("COALESCE(CAST(l.code_product AS VARCHAR), '-1')")}
+LEFT JOIN silver_orders o ON o.code_order = l.code_order
+{_members("product", "l.code_product")} {_members("customer", "o.code_customer")} {_members("shipper", "o.code_shipper")}"""

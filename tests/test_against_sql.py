@@ -16,6 +16,9 @@ CASES = {
     "gold_dim_products": (jobs.gold_dim_products, oracle_sql.GOLD_DIM_PRODUCTS_SQL),
     "gold_dim_shippers": (jobs.gold_dim_shippers, oracle_sql.GOLD_DIM_SHIPPERS_SQL),
     "gold_fact_order_details": (jobs.gold_fact_order_details, oracle_sql.GOLD_FACT_ORDER_DETAILS_SQL),
+    "gold_dim_order_dates": (jobs.gold_dim_order_dates, oracle_sql.GOLD_DIM_ORDER_DATES_SQL),
+    "gold_fact_orders": (jobs.gold_fact_orders, oracle_sql.GOLD_FACT_ORDERS_SQL),
+    "fact_from_dimensions": (jobs.fact_from_dimensions, oracle_sql.FACT_FROM_DIMENSIONS_SQL),
     "product_per_country": (jobs.product_per_country, oracle_sql.PRODUCT_PER_COUNTRY_SQL),
     "product_per_country_literal_unknown": (
         jobs.product_per_country_literal_unknown,
@@ -54,6 +57,7 @@ CASES = {
             "customers_as_of",
             "customer_history_scd2",
             "product_price_history",
+            "price_change_effect",
             "order_line_price_as_of",
             "order_revisions",
         ]
