@@ -9,18 +9,22 @@ maintain tables write under the session's shared folder
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.entities import ALL, BY_NAME
 from quayside.entities import CUSTOMERS as _CUSTOMERS
 from quayside.entities import ORDER_DETAILS as _ORDER_DETAILS
 from quayside.entities import ORDERS as _ORDERS
+from quayside.functions.time import UTC as _UTC
 from quayside.plans import approx as _approx
 from quayside.plans import gold as _gold
 from quayside.plans import history as _history
 from quayside.plans import learning as _learning
 from quayside.plans import maintenance as _maintenance
 from quayside.plans import monitors as _monitors
+from quayside.plans import nightly as _nightly
 from quayside.plans import replay as _replay
 from quayside.plans import reports as _reports
 from quayside.plans.build import FullBuild
@@ -291,6 +295,11 @@ def order_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 _SILVER_NAMES = [e.silver_table for e in ALL]
+# The catalog database of the published gold tables, and the nights (load, refresh) published there.
+_GOLD_DATABASE = "quayside_gold"
+_PUBLISHED_NIGHTS = tuple(
+    (_dt.datetime(2024, 12, day, 1, 0, tzinfo=_UTC), _dt.datetime(2024, 12, day, 2, 0, tzinfo=_UTC)) for day in (29, 31)
+)
 
 
 # Incremental runs ------------------------------------------------------------------
@@ -322,6 +331,24 @@ def gold_fact_order_scope(spark: SparkSession, root: str) -> DataFrame:
     return _replay.replay_fact(_fresh_warehouse(spark), raw_bronze(spark, root), order_scope=True)
 
 
+def refresh_after_outage(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after missed nights: every load taken, whole orders measured, missing keys unknown."""
+    return _replay.replay_fact(
+        _fresh_warehouse(spark), raw_bronze(spark, root), _replay.OUTAGE_NIGHTS,
+        order_scope=True, cursor=BATCH_CURSOR, literal_unknown=True,
+    )
+
+
+def publish_gold_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The reporting view by name after two refreshes, of which the second is published over the first."""
+    bronze = raw_bronze(spark, root)
+    wh = _fresh_warehouse(spark)
+    for load, run in _PUBLISHED_NIGHTS:
+        wh.refresh({name: _landed_until(rows, load) for name, rows in bronze.items()}, run)
+        _nightly.publish_gold(wh, _GOLD_DATABASE)
+    return spark.table(f"{_GOLD_DATABASE}.product_per_country")
+
+
 def fact_grain_check(spark: SparkSession, root: str) -> DataFrame:
     """(order, product) pairs held by more than one fact row after an incremental night."""
     return _monitors.fact_grain_check(gold_fact_incremental(spark, root))
@@ -370,6 +397,19 @@ def quarantine_landing_lines(spark: SparkSession, root: str) -> DataFrame:
     return _load_landing(spark, root)[1].read().drop("run")
 
 
+def refresh_from_landed_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact of a full build over bronze and the landed export files of every entity."""
+    bronze = raw_bronze(spark, root)
+    base = scratch_folder(spark, "exports")
+    landed = {e.name: _bronze_table(spark, f"{base}/{e.bronze_table}", e) for e in ALL}
+    classified = _landing.classify_lines(RawZone(spark, root).landing_lines())
+    _landing.load_exports(classified, landed, _landing_tables(spark, base)[1], _run_id(_DEFAULT_RUN_TS))
+    extended = {
+        name: rows.unionByName(landed[name].read().select(*rows.columns)) for name, rows in bronze.items()
+    }
+    return FullBuild(extended).gold_fact_order_details
+
+
 def landing_load_report(spark: SparkSession, root: str) -> DataFrame:
     """Per landed export file: lines, blank, quarantined and valid."""
     use_warehouse_time_zone(spark)

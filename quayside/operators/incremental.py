@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,23 +77,33 @@ def _all_present(keys: Sequence[str], df: DataFrame | None = None) -> Column:
     return cond
 
 
-def upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(
+    target: DataFrame | None, delta: DataFrame, keys: Sequence[str], null_is_a_key: bool = False
+) -> DataFrame:
     """Merge ``delta`` (already stamped with the run's audit times) into ``target``.
 
     A delta row whose keys are all non-NULL and equal a target row replaces
     it but keeps the target's ``audit_created_at``; other delta rows are
     inserted; target rows absent from the delta stay; nothing is deleted.
-    A NULL key never matches, so it is inserted again on every run.
+    A NULL key never matches, so it is inserted again on every run, unless
+    ``null_is_a_key`` lets it match like a value.
     """
     keys = list(keys)
     if target is None:
         return delta
-    old = target.where(_all_present(keys)).select(*keys, F.col(AUDIT_CREATED).alias("_kept_created"))
-    joined = delta.join(old, on=keys, how="left")
+    if null_is_a_key:
+        same = lambda a, b: reduce(and_, [a[k].eqNullSafe(b[f"_{k}"]) for k in keys])
+        marked = lambda df: df.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col(AUDIT_CREATED).alias("_kept_created"))
+        old, new = marked(target), marked(delta)
+        joined = delta.join(old, same(delta, old), how="left")
+        untouched = target.join(new, same(target, new), how="left_anti")
+    else:
+        old = target.where(_all_present(keys)).select(*keys, F.col(AUDIT_CREATED).alias("_kept_created"))
+        joined = delta.join(old, on=keys, how="left")
+        untouched = target.join(delta.where(_all_present(keys)).select(*keys), on=keys, how="left_anti")
     replaced = joined.withColumn(
         AUDIT_CREATED, F.coalesce(F.col("_kept_created"), F.col(AUDIT_CREATED))
     ).select(*delta.columns)
-    untouched = target.join(delta.where(_all_present(keys)).select(*keys), on=keys, how="left_anti")
     return untouched.unionByName(replaced)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 from quayside.entities import ALL, ORDER_DETAILS
+from quayside.plans.oracle_sql import gold_ctes
 
 _ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
@@ -62,3 +63,21 @@ SELECT object_name, any_value(entity) AS entity, any_value(landed_at) AS landed_
        count(*) FILTER (WHERE is_blank) AS blank, count(*) FILTER (WHERE NOT is_blank AND NOT is_valid) AS invalid,
        count(*) - count(*) FILTER (WHERE is_blank) - count(*) FILTER (WHERE NOT is_blank AND NOT is_valid) AS valid
 FROM ({CLASSIFIED}) GROUP BY object_name"""
+
+
+def _landed_value(field: T.StructField) -> str:
+    kind = {T.LongType: "BIGINT", T.TimestampType: "TIMESTAMPTZ", T.DecimalType: "DECIMAL(38,9)"}.get(type(field.dataType), "VARCHAR")
+    return f"TRY_CAST(json_extract_string(j, '$.{field.name}') AS {kind}) AS {field.name}"
+
+
+# Each bronze table is extended by its landed rows before the full build.
+REFRESH_FROM_LANDED_EXPORTS_SQL = (
+    f"WITH classified AS MATERIALIZED ({CLASSIFIED}),\n"
+    + "".join(
+        f"{e.bronze_table} AS (SELECT {', '.join(e.columns)} FROM main.{e.bronze_table} UNION ALL "
+        f"SELECT {', '.join(map(_landed_value, e.schema.fields))} FROM classified WHERE is_valid AND entity = '{e.name}'),\n"
+        for e in ALL
+    )
+    + gold_ctes().removeprefix("WITH ")
+    + "SELECT * FROM gold_fact_order_details"
+)

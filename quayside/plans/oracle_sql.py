@@ -34,7 +34,7 @@ def silver_sql(entity: Entity) -> str:
     return f"SELECT *, {RUN_TS_SQL} AS audit_created_at, {RUN_TS_SQL} AS audit_updated_at FROM ({body})"
 
 
-def _h(expr: str) -> str:
+def key_sql(expr: str) -> str:
     return f"to_base64(unhex(sha256({expr})))"
 
 
@@ -50,7 +50,7 @@ DIM_CUSTOMERS_SQL = (
     f"'N/A' AS dsc_customer_contact_name, 'N/A' AS dsc_customer_address, 'N/A' AS dsc_customer_city, "
     f"'-1' AS dsc_customer_zip_code_prefix, 'N/A' AS dsc_customer_country, "
     f"{RUN_TS_SQL} AS audit_created_at, {RUN_TS_SQL} AS audit_updated_at "
-    f"UNION ALL SELECT {_h('CAST(code_customer AS VARCHAR)')}, code_customer, dsc_customer_name, "
+    f"UNION ALL SELECT {key_sql('CAST(code_customer AS VARCHAR)')}, code_customer, dsc_customer_name, "
     f"dsc_customer_contact_name, dsc_customer_address, dsc_customer_city, dsc_customer_zip_code_prefix, "
     f"dsc_customer_country, audit_created_at, audit_updated_at FROM silver_customers"
 )
@@ -59,7 +59,7 @@ DIM_PRODUCTS_SQL = (
     f"SELECT '-1' AS sk_product, CAST(-1 AS BIGINT) AS code_product, 'N/A' AS dsc_product_name, "
     f"'N/A' AS dsc_category_name, 'N/A' AS dsc_unit, {RUN_TS_SQL} AS audit_created_at, "
     f"{RUN_TS_SQL} AS audit_updated_at "
-    f"UNION ALL SELECT {_h('CAST(p.code_product AS VARCHAR)')}, p.code_product, p.dsc_product_name, "
+    f"UNION ALL SELECT {key_sql('CAST(p.code_product AS VARCHAR)')}, p.code_product, p.dsc_product_name, "
     f"c.dsc_category_name, p.dsc_unit, p.audit_created_at, p.audit_updated_at FROM silver_products p "
     f"LEFT JOIN silver_categories c ON p.code_category = c.code_category"
 )
@@ -67,7 +67,7 @@ DIM_PRODUCTS_SQL = (
 DIM_SHIPPERS_SQL = (
     f"SELECT '-1' AS sk_shipper, CAST(-1 AS BIGINT) AS code_shipper, 'N/A' AS dsc_shipper_name, "
     f"{RUN_TS_SQL} AS audit_created_at, {RUN_TS_SQL} AS audit_updated_at "
-    f"UNION ALL SELECT {_h('CAST(code_shipper AS VARCHAR)')}, code_shipper, dsc_shipper_name, "
+    f"UNION ALL SELECT {key_sql('CAST(code_shipper AS VARCHAR)')}, code_shipper, dsc_shipper_name, "
     f"audit_created_at, audit_updated_at FROM silver_shippers"
 )
 
@@ -87,14 +87,14 @@ def fact_sql(
 ) -> str:
     def fk(expr: str) -> str:
         if literal_unknown:
-            return f"CASE WHEN {expr} IS NULL THEN '-1' ELSE {_h(f'CAST({expr} AS VARCHAR)')} END"
-        return _h(f"COALESCE(CAST({expr} AS VARCHAR), '-1')")
+            return f"CASE WHEN {expr} IS NULL THEN '-1' ELSE {key_sql(f'CAST({expr} AS VARCHAR)')} END"
+        return key_sql(f"COALESCE(CAST({expr} AS VARCHAR), '-1')")
 
     ts_text = _TS_TEXT.format(c="o.dsc_order_date")
     if literal_unknown:
-        date_key = f"CASE WHEN o.dsc_order_date IS NULL THEN '-1' ELSE {_h(ts_text)} END"
+        date_key = f"CASE WHEN o.dsc_order_date IS NULL THEN '-1' ELSE {key_sql(ts_text)} END"
     else:
-        date_key = _h(f"COALESCE({ts_text}, '-1')")
+        date_key = key_sql(f"COALESCE({ts_text}, '-1')")
     return f"""
 SELECT d.code_order AS dd_code_order,
        {fk('d.code_product')} AS sk_product,
@@ -148,7 +148,7 @@ PRODUCT_PER_COUNTRY_SQL = gold_ctes() + PRODUCT_PER_COUNTRY_BODY
 PRODUCT_PER_COUNTRY_LITERAL_UNKNOWN_SQL = gold_ctes(literal_unknown=True) + PRODUCT_PER_COUNTRY_BODY
 
 GOLD_DIM_ORDER_DATES_SQL = gold_ctes() + f"""
-SELECT {_h(f"COALESCE({_TS_TEXT.format(c='dsc_order_date')}, '-1')")} AS sk_date_order, dsc_order_date,
+SELECT {key_sql(f"COALESCE({_TS_TEXT.format(c='dsc_order_date')}, '-1')")} AS sk_date_order, dsc_order_date,
        CAST(dsc_order_date AT TIME ZONE 'UTC' AS DATE) AS order_date,
        year(dsc_order_date AT TIME ZONE 'UTC') AS order_year, quarter(dsc_order_date AT TIME ZONE 'UTC') AS order_quarter,
        month(dsc_order_date AT TIME ZONE 'UTC') AS order_month, isodow(dsc_order_date AT TIME ZONE 'UTC') AS order_weekday,
@@ -158,9 +158,9 @@ FROM (SELECT dsc_order_date FROM silver_orders UNION SELECT NULL)"""
 # Order measures repeat on every fact row of an order.
 GOLD_FACT_ORDERS_SQL = gold_ctes() + f"""
 SELECT code_order AS dd_code_order,
-       {_h("COALESCE(CAST(o.code_customer AS VARCHAR), '-1')")} AS sk_customer,
-       {_h("COALESCE(CAST(o.code_shipper AS VARCHAR), '-1')")} AS sk_shipper,
-       {_h(f"COALESCE({_TS_TEXT.format(c='o.dsc_order_date')}, '-1')")} AS sk_date_order,
+       {key_sql("COALESCE(CAST(o.code_customer AS VARCHAR), '-1')")} AS sk_customer,
+       {key_sql("COALESCE(CAST(o.code_shipper AS VARCHAR), '-1')")} AS sk_shipper,
+       {key_sql(f"COALESCE({_TS_TEXT.format(c='o.dsc_order_date')}, '-1')")} AS sk_date_order,
        f.total AS mtr_order_total_value, COALESCE(f.items, 0) AS mtr_items_per_order,
        {RUN_TS_SQL} AS audit_created_at, {RUN_TS_SQL} AS audit_updated_at
 FROM (SELECT code_order FROM silver_orders UNION SELECT code_order FROM silver_order_details)
@@ -188,6 +188,6 @@ SELECT f.dd_code_order, l.code_product, {_looked_up("product", "l.code_product")
        f.* EXCLUDE (dd_code_order, sk_product, sk_customer, sk_shipper)
 FROM (SELECT DISTINCT code_order, code_product FROM silver_order_details) l
 JOIN gold_fact_order_details f ON f.dd_code_order IS NOT DISTINCT FROM l.code_order
-     AND f.sk_product = {_h("COALESCE(CAST(l.code_product AS VARCHAR), '-1')")}
+     AND f.sk_product = {key_sql("COALESCE(CAST(l.code_product AS VARCHAR), '-1')")}
 LEFT JOIN silver_orders o ON o.code_order = l.code_order
 {_members("product", "l.code_product")} {_members("customer", "o.code_customer")} {_members("shipper", "o.code_shipper")}"""

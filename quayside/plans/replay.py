@@ -24,6 +24,10 @@ NIGHT_1_LOAD = dt.datetime(2024, 7, 1, 1, 0, tzinfo=UTC)
 NIGHT_1_RUN = dt.datetime(2024, 7, 1, 2, 0, tzinfo=UTC)
 NIGHT_2_LOAD = dt.datetime(2024, 7, 2, 1, 0, tzinfo=UTC)
 NIGHT_2_RUN = dt.datetime(2024, 7, 2, 2, 0, tzinfo=UTC)
+# A refresh after several loads whose own refreshes were missed.
+OUTAGE_NIGHTS = tuple(
+    (dt.datetime(2024, 12, day, 1, 0, tzinfo=UTC), dt.datetime(2024, 12, day, 2, 0, tzinfo=UTC)) for day in (27, 31)
+)
 TWO_NIGHTS = ((NIGHT_1_LOAD, NIGHT_1_RUN), (NIGHT_2_LOAD, NIGHT_2_RUN))
 
 
@@ -45,6 +49,8 @@ def replay_fact(
     bronze: Mapping[str, DataFrame],
     nights=TWO_NIGHTS,
     order_scope: bool = False,
+    cursor: str = TIME_CURSOR,
+    literal_unknown: bool = False,
 ) -> DataFrame:
     """Run products, orders, order lines and the fact night by night.
 
@@ -52,8 +58,8 @@ def replay_fact(
     """
     for load, run in nights:
         for entity in (PRODUCTS, ORDERS, ORDER_DETAILS):
-            wh.refresh_silver(entity, landed_until(bronze[entity.name], load), run)
-        wh.refresh_fact(run, order_scope=order_scope)
+            wh.refresh_silver(entity, landed_until(bronze[entity.name], load), run, cursor)
+        wh.refresh_fact(run, order_scope, literal_unknown)
     return wh.current("gold_fact_order_details")
 
 

@@ -8,7 +8,7 @@ non-NULL keys are replaced keeping audit_created_at, other rows inserted.
 from __future__ import annotations
 
 from quayside.entities import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, Entity
-from quayside.plans.oracle_sql import fact_sql, latest_sql
+from quayside.plans.oracle_sql import fact_sql, key_sql, latest_sql
 
 LOAD_1 = "TIMESTAMPTZ '2024-07-01 01:00:00+00'"
 RUN_1 = "TIMESTAMPTZ '2024-07-01 02:00:00+00'"
@@ -69,23 +69,36 @@ SILVER_CUSTOMERS_BATCH_CURSOR_SQL = (
 )
 
 
-def _fact_two_nights(order_scope: bool) -> str:
-    ctes = _silver_two_nights(PRODUCTS, "p") + _silver_two_nights(ORDERS, "o")
-    ctes += _silver_two_nights(ORDER_DETAILS, "l", priced_by="p")
-    ctes.append(f"f1 AS MATERIALIZED ({fact_sql('l1', 'o1', run_ts=RUN_1)})")
+def _fact_two_nights(order_scope: bool, cursor: str = "time", literal_unknown: bool = False) -> str:
+    ctes = _silver_two_nights(PRODUCTS, "p", cursor=cursor) + _silver_two_nights(ORDERS, "o", cursor=cursor)
+    ctes += _silver_two_nights(ORDER_DETAILS, "l", priced_by="p", cursor=cursor)
+    ctes.append(f"f1 AS MATERIALIZED ({fact_sql('l1', 'o1', literal_unknown, RUN_1)})")
     changed = f"(SELECT * FROM l2 WHERE audit_updated_at > {RUN_1})"
     if order_scope:
         changed = (
             f"(SELECT * FROM l2 WHERE code_order IN (SELECT code_order FROM {changed} WHERE code_order IS NOT NULL) "
             f"UNION ALL SELECT * FROM {changed} WHERE code_order IS NULL)"
         )
-    ctes.append(f"fd AS MATERIALIZED ({fact_sql(changed, 'o2', run_ts=RUN_2)})")
+    ctes.append(f"fd AS MATERIALIZED ({fact_sql(changed, 'o2', literal_unknown, RUN_2)})")
     ctes.append(f"f2 AS MATERIALIZED ({_upsert('f1', 'fd', ['dd_code_order', 'sk_product'], RUN_2)})")
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
 GOLD_FACT_INCREMENTAL_SQL = _fact_two_nights(False) + "SELECT * FROM f2"
 GOLD_FACT_ORDER_SCOPE_SQL = _fact_two_nights(True) + "SELECT * FROM f2"
+# The same two runs with all corrections, four loads apart.
+REFRESH_AFTER_OUTAGE_SQL = (
+    (_fact_two_nights(True, "batch", literal_unknown=True) + "SELECT * FROM f2")
+    .replace("2024-07-01", "2024-12-27")
+    .replace("2024-07-02", "2024-12-31")
+)
+# The reporting view after a first build and one more night; names and countries are the current ones.
+PUBLISH_GOLD_TABLES_SQL = (
+    "WITH " + ",\n".join(_silver_two_nights(CUSTOMERS, "c")) + ",\n" + _fact_two_nights(False).removeprefix("WITH ")
+    + "SELECT p.dsc_product_name, f.mtr_product_price, c.dsc_customer_country FROM f2 f "
+    + f"LEFT JOIN p2 p ON f.sk_product = {key_sql('CAST(p.code_product AS VARCHAR)')} "
+    + f"LEFT JOIN c2 c ON f.sk_customer = {key_sql('CAST(c.code_customer AS VARCHAR)')}"
+).replace("2024-07-01", "2024-12-29").replace("2024-07-02", "2024-12-31")
 FACT_GRAIN_CHECK_SQL = _fact_two_nights(False) + (
     "SELECT dd_code_order, sk_product, count(*) AS copies FROM f2 GROUP BY 1, 2 HAVING count(*) > 1"
 )

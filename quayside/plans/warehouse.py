@@ -118,6 +118,11 @@ class Warehouse:
         rows, order = self._layout(name, current, self.keys(name))
         return tbl.commit(last, rows, cluster_by=order, base=True, by_range=True)
 
+    def replace(self, name: str, rows: DataFrame, run_ts: dt.datetime) -> None:
+        """Replace a table's rows; readers see the old ones until the new ones are complete."""
+        rows, order = self._layout(name, rows, self.keys(name))
+        self.table(name).commit(run_id(run_ts), rows, cluster_by=order, base=True, by_range=True)
+
     @staticmethod
     def _layout(name: str, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
         """A table's rows with their partition column, and the columns that order them."""

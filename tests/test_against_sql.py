@@ -71,10 +71,13 @@ CASES = {
             "gold_fact_order_scope",
             "fact_grain_check",
             "fact_drift_after_incremental",
+            "refresh_after_outage",
+            "publish_gold_tables",
         ]
     },
     "load_landing_lines": (jobs.load_landing_lines, landing_sql.LOAD_LANDING_LINES_SQL),
     "quarantine_landing_lines": (jobs.quarantine_landing_lines, landing_sql.QUARANTINE_LANDING_LINES_SQL),
+    "refresh_from_landed_exports": (jobs.refresh_from_landed_exports, landing_sql.REFRESH_FROM_LANDED_EXPORTS_SQL),
     "landing_load_report": (jobs.landing_load_report, landing_sql.LANDING_LOAD_REPORT_SQL),
     "compact_bronze": (jobs.compact_bronze, COMPACT_BRONZE_SQL),
     "stream_silver_order_details": (jobs.stream_silver_order_details, stream_sql.STREAM_SILVER_ORDER_DETAILS_SQL),
