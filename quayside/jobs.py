@@ -466,18 +466,25 @@ def stream_daily_orders_watermarked(spark: SparkSession, root: str) -> DataFrame
 # Learned models ------------------------------------------------------------------------
 
 
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """Write what a model reads several times, so the full build behind it runs once."""
+    folder = scratch_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily unit forecast per product for the 28 days after the last sale."""
     b = full_build(spark, root)
     daily = _learning.daily_product_units(b.silver_order_details, b.silver_orders)
-    return _learning.forecast_demand(daily)
+    return _learning.forecast_demand(_written(daily, "daily-units"))
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Customers clustered on recency, frequency and spend."""
     b = full_build(spark, root)
     features = _learning.customer_features(b.gold_fact_order_details, b.silver_orders, b.gold_dim_customers)
-    return _learning.segment_customers(features)
+    return _learning.segment_customers(_written(features, "customer-features"))
 
 
 def fact_drift_after_incremental(spark: SparkSession, root: str) -> DataFrame:

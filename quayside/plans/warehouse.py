@@ -23,7 +23,7 @@ from quayside.operators.incremental import AUDIT_UPDATED, latest_per_key, resolv
 from quayside.plans import gold
 from quayside.plans.monitors import QUALITY_CHECKS, quality_report
 from quayside.plans.silver import attach_line_price, silver_delta, silver_rows
-from quayside.sources.tables import BASE_SUFFIX, RunLogTable, run_id, run_time
+from quayside.sources.tables import RunLogTable, run_id, run_time
 
 SILVER_ORDER = ALL  # categories, customers, products, shippers, orders, order lines
 TIME_CURSOR = "time"
@@ -36,6 +36,8 @@ DIMENSIONS = {
 }
 FACT = "gold_fact_order_details"
 SILVER_TABLES = [e.silver_table for e in SILVER_ORDER]
+# Runs that a read may have to resolve before a refresh compacts them.
+MOST_RUNS = 30
 # Silver is partitioned by the hour in which its rows were last written.
 UPDATED_HOUR = "updated_hour"
 
@@ -102,21 +104,35 @@ class Warehouse:
             return log.drop("run", UPDATED_HOUR)
         return resolve_latest(log.drop("run", UPDATED_HOUR), self.keys(name))
 
-    def compact(self, name: str) -> str | None:
+    def compact(self, name: str, before: str | None = None) -> str | None:
         """Rewrite a table's current rows as one base run replacing its run log.
 
         The base takes the id of the last committed run, so the table's mark
         is unchanged; readers switch to it once its write commits. Keeps the
-        number of folders a read lists bounded for long-lived tables.
+        number of folders a read lists bounded for long-lived tables. With
+        ``before``, that run and later ones stay as they are.
         """
         tbl = self.table(name)
-        runs = tbl.committed_runs()
+        runs = tbl.committed_runs(before)
         if len(runs) <= 1:
             return None
-        current = self.current(name)
-        last = runs[-1][: -len(BASE_SUFFIX)] if runs[-1].endswith(BASE_SUFFIX) else runs[-1]
-        rows, order = self._layout(name, current, self.keys(name))
-        return tbl.commit(last, rows, cluster_by=order, base=True, by_range=True)
+        rows, order = self._layout(name, self.current(name, upto=runs[-1]), self.keys(name))
+        return tbl.commit(runs[-1], rows, cluster_by=order, base=True, by_range=True)
+
+    def compact_long_logs(self, rid: str, most_runs: int) -> None:
+        """Compact every table that more than ``most_runs`` runs wrote before the run ``rid``.
+
+        The run itself is left out of the base, so it can still be run again.
+        """
+        for name in [*SILVER_TABLES, *DIMENSIONS, FACT]:
+            runs = self.table(name).committed_runs(before=rid)
+            if len(runs) <= most_runs:
+                continue
+            self.compact(name, before=rid)
+            log = self.table(f"_batches_{name}")
+            taken = log.committed_runs(upto=runs[-1])
+            if len(taken) > 1:
+                log.commit(taken[-1], log.read(taken).select("landed_at").distinct(), base=True)
 
     def replace(self, name: str, rows: DataFrame, run_ts: dt.datetime) -> None:
         """Replace a table's rows; readers see the old ones until the new ones are complete."""
@@ -276,22 +292,25 @@ class Warehouse:
         cursor: str = TIME_CURSOR,
         order_scope: bool = False,
         literal_unknown: bool = False,
+        most_runs: int = MOST_RUNS,
     ) -> DataFrame:
         """Apply a night's changes: six silver tables, three dimensions, the fact,
         the view, then the quality checks over the current tables.
 
         ``models`` limits the run to some silver tables (by entity name); the
-        gold layer and checks run only for a full refresh.
+        gold layer is refreshed only by a full run. Tables written by more than
+        ``most_runs`` earlier runs are compacted.
         """
         selected = [e for e in SILVER_ORDER if models is None or e.name in models]
         for entity in selected:
             if entity.name in bronze:
                 self.refresh_silver(entity, bronze[entity.name], run_ts, cursor)
-        if models is not None:
-            return self.quality()
-        self.refresh_dimensions(run_ts)
-        self.refresh_fact(run_ts, order_scope, literal_unknown)
-        self.publish_report()
+        if models is None:
+            self.refresh_dimensions(run_ts)
+            self.refresh_fact(run_ts, order_scope, literal_unknown)
+        self.compact_long_logs(run_id(run_ts), most_runs)
+        if models is None:
+            self.publish_report()
         return self.quality()
 
     def publish_report(self, name: str = "product_per_country") -> DataFrame | None:

@@ -75,6 +75,8 @@ CASES = {
             "publish_gold_tables",
         ]
     },
+    # A first refresh builds the same tables as a full build, so its checks give the same report.
+    "refresh_warehouse": (jobs.refresh_warehouse, monitors_sql.QUALITY_REPORT_SQL),
     "load_landing_lines": (jobs.load_landing_lines, landing_sql.LOAD_LANDING_LINES_SQL),
     "quarantine_landing_lines": (jobs.quarantine_landing_lines, landing_sql.QUARANTINE_LANDING_LINES_SQL),
     "refresh_from_landed_exports": (jobs.refresh_from_landed_exports, landing_sql.REFRESH_FROM_LANDED_EXPORTS_SQL),

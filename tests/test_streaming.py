@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from quayside.jobs import load_landing_lines
@@ -67,3 +69,18 @@ def test_silver_stream_is_order_independent(spark, small, tmp_path):
         "OrderDetailID", "OrderID", "ProductID", "Quantity", "updated_at"
     )
     assert canonical(result.collect()) == canonical(want.collect())
+
+
+def test_a_day_closes_after_its_lateness(spark, tmp_path):
+    from quayside.entities import ORDERS
+    from quayside.streaming.jobs import stream_daily_orders_watermarked
+
+    day = lambda n: dt.datetime(2024, 3, n, 12, tzinfo=dt.timezone.utc)
+    # The second change of 1 March arrives when that day is long closed.
+    arrivals = [[(1, day(1)), (1, day(1)), (2, day(1)), (3, None)], [(4, day(10))], [(5, day(1)), (6, day(20))]]
+    for number, changes in enumerate(arrivals):
+        rows = [(order, None, None, None, None, changed, day(21)) for order, changed in changes]
+        spark.createDataFrame(rows, ORDERS.bronze_schema).coalesce(1).write.parquet(str(tmp_path / "in" / str(number)))
+        stream = spark.readStream.schema(ORDERS.bronze_schema).parquet(str(tmp_path / "in" / "*"))
+        days = stream_daily_orders_watermarked(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert sorted((r.day.day, r.order_changes, r.orders_est) for r in days.collect()) == [(1, 3, 2), (10, 1, 1)]

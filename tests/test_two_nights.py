@@ -244,3 +244,21 @@ def test_batch_of_a_stopped_run_is_taken_once(spark, tmp_path, monkeypatch):
     assert wh.refresh_silver(shippers, both, RUN_2 + day, BATCH_CURSOR)
     assert not wh.refresh_silver(shippers, both, RUN_2 + 2 * day, BATCH_CURSOR)
     assert sorted(r.dsc_shipper_name for r in wh.current("silver_shippers").collect()) == ["Nameless", "Swift"]
+
+
+def test_long_logs_are_compacted_and_the_last_night_can_run_again(spark, tmp_path):
+    shippers = BY_NAME["shippers"]
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    history = spark.createDataFrame([], shippers.bronze_schema)
+    for night in range(6):
+        run_ts = RUN_1 + dt.timedelta(days=night)
+        new = [(1, f"Swift {night}", "555", T1, run_ts), (10 + night, "New", None, T1, run_ts), (None, "Nameless", None, T1, run_ts)]
+        history = history.unionByName(spark.createDataFrame(new, shippers.schema).withColumn("landed_at", F.lit(run_ts)))
+        wh.refresh({"shippers": history}, run_ts, models=["shippers"], cursor=BATCH_CURSOR, most_runs=2)
+        assert len(wh.table("silver_shippers").committed_runs()) <= 3
+    names = lambda: sorted(r.dsc_shipper_name for r in Warehouse(spark, wh.root).current("silver_shippers").collect())
+    want = sorted(["Swift 5"] + 6 * ["New"] + 6 * ["Nameless"])
+    assert names() == want
+    again = Warehouse(spark, wh.root)
+    again.refresh({"shippers": history}, run_ts, models=["shippers"], cursor=BATCH_CURSOR, most_runs=2)
+    assert names() == want
