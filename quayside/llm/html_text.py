@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-NEVER_SHOWN = set("head script style template noscript iframe object audio video canvas svg datalist title".split())
+# A head shows nothing because of what stands in it. Other content ends it, even without an end tag.
+NEVER_SHOWN = set("script style template noscript noframes iframe object audio video canvas svg datalist title".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure hr".split())
 BLOCKS = PARAGRAPHS | set(
     "address article aside body dd details dialog div dt fieldset figcaption footer form header html legend li main "
@@ -25,6 +26,7 @@ BLOCKS = PARAGRAPHS | set(
 )
 # Elements that end when one of these starts, and the elements beyond which that does not reach.
 ENDS = {
+    "body": ({"head"}, {"template"}),
     "li": ({"li"}, {"ul", "ol"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
@@ -101,7 +103,7 @@ class PageText(HTMLParser):
             if tag == "hr":
                 self.flows[-1].new_line(2)
             return
-        hides = tag in NEVER_SHOWN or self._is_hidden(tag, dict(attributes))
+        hides = tag in NEVER_SHOWN or tag != "head" and self._is_hidden(tag, dict(attributes))
         self.stack.append((tag, hides))
         self.open[tag] += 1
         self.hidden += hides

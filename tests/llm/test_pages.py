@@ -87,6 +87,15 @@ def test_odd_markup(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<html><head><title>T</title><style>p{color:red}</style><body><p>shown</body></html>", "shown"),
+    ("<head><meta charset=utf-8><title>T</title>\n<p>shown<p>too", "shown\n\ntoo"),
+    ("<head><title>T</title> text", "text"), ("<head><title>T<body>text", "text"), ("<head><noframes>no</noframes></head>text", "text"),
+])
+def test_head_without_end_tag(html, text):
+    assert visible_text(html) == text
+
+
 def test_pages_of_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, "<p>a", "x"), (2, "<p>b", "x")], "page_id long, html string, text string")
     assert sorted((r.page_id or 0, r.text) for r in extract_text(pages).collect()) == [(0, "a"), (1, ""), (2, ""), (2, "b")]
