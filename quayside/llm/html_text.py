@@ -16,6 +16,8 @@ from itertools import zip_longest
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quayside.llm.page_styles import Styles, applies
+
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # A head shows nothing because of what stands in it. Other content ends it, even without an end tag.
 NEVER_SHOWN = set("script style template noscript noframes iframe object audio video canvas svg datalist title".split())
@@ -36,8 +38,6 @@ ENDS = {
     "tr": ({"tr", "caption"}, {"table"}),
     **{part: ({"tr", "caption", "thead", "tbody", "tfoot"}, {"table"}) for part in ("thead", "tbody", "tfoot")},
 }
-HIDDEN_STYLE = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-HIDING_RULE = re.compile(r"([^{}]+)\{[^}]*?(?:display\s*:\s*none|visibility\s*:\s*hidden)[^}]*\}", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 # Cells wider than this are not padded, as tables that lay out whole pages have them.
 WIDEST_PADDED = 60
@@ -90,7 +90,8 @@ class PageText(HTMLParser):
         self.stack: list[tuple[str, bool]] = []
         self.open: Counter = Counter()
         self.hidden = 0
-        self.hiding: set[str] = set()
+        self.styles = Styles()
+        self.sheet_used = False
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in ENDS:
@@ -103,6 +104,8 @@ class PageText(HTMLParser):
             if tag == "hr":
                 self.flows[-1].new_line(2)
             return
+        if tag == "style":
+            self.sheet_used = not (self.open["noscript"] or self.open["template"]) and applies(dict(attributes).get("media") or "")
         hides = tag in NEVER_SHOWN or tag != "head" and self._is_hidden(tag, dict(attributes))
         self.stack.append((tag, hides))
         self.open[tag] += 1
@@ -132,9 +135,8 @@ class PageText(HTMLParser):
             self._end_implied({tag}, set() if tag == "table" else {"table"})
 
     def handle_data(self, data: str) -> None:
-        if self.stack and self.stack[-1][0] == "style":
-            for selectors in HIDING_RULE.findall(data):
-                self.hiding.update(selector.strip().lower() for selector in selectors.split(","))
+        if self.stack and self.stack[-1][0] == "style" and self.sheet_used:
+            self.styles.read(data)
         if self.hidden:
             return
         if self.open["pre"] or self.open["textarea"]:
@@ -150,12 +152,7 @@ class PageText(HTMLParser):
         return self.flows[0].text()
 
     def _is_hidden(self, tag: str, attributes: dict[str, str | None]) -> bool:
-        if "hidden" in attributes or HIDDEN_STYLE.search(attributes.get("style") or ""):
-            return True
-        if not self.hiding:
-            return False
-        names = {tag, f"#{attributes.get('id')}".lower()}
-        return bool(self.hiding & (names | {f".{name}".lower() for name in (attributes.get("class") or "").split()}))
+        return "hidden" in attributes or self.styles.hide(tag, attributes)
 
     def _end_implied(self, tags: set[str], beyond: set[str]) -> None:
         """Close the innermost open element of some tags, unless one of ``beyond`` is nearer."""

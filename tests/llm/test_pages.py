@@ -96,6 +96,28 @@ def test_head_without_end_tag(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize("sheet, shown", [
+    ("@media print{.a{color:red}.side{display:none}}", True), ("@media (max-width:600px){.a{top:0}.side{display:none}}", True),
+    ("@media screen and (min-width: 40em){.a{top:0}.side{display:none}}", False), ("@media print, screen{.side{display:none}}", False),
+    ("@media not print{.side{display:none}}", False), ("@media (width <= 600px){.side{display:none}}", True),
+    ("@media (400px <= width) and (not (hover: none)){.side{display:none}}", False),
+    ("@media (orientation: portrait) or (width > 1000px){.side{display:none}}", False),
+    ("@media print{.a{top:0}}.side{display:none}", False), (".side{display:none}.side{display:block}", True),
+    (".side{display:none}.side{visibility:visible}", False), (".side{display:none!important}.side{display:block}", False),
+    (".side{display:none}#s{display:block}", True), (".side{backface-visibility:hidden}", True),
+    ("/* } */ .a{content:'}'} .side{top:0;display:none", False), ("@supports (display:grid){.side{display:none}}", False),
+])
+def test_style_rules(sheet, shown):
+    page = f"<style>{sheet}</style><p>a<p class='x side' id=s>b"
+    assert visible_text(page) == ("a\n\nb" if shown else "a")
+
+
+def test_sheets_and_styles_of_elements():
+    assert visible_text("<style media=print>p{display:none}</style><p>a") == "a"
+    assert visible_text("<noscript><style>p{display:none}</style></noscript><p>a") == "a"
+    assert visible_text("<style>p{display:none}</style><p style='display:block'>a<p>b") == "a"
+
+
 def test_pages_of_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, "<p>a", "x"), (2, "<p>b", "x")], "page_id long, html string, text string")
     assert sorted((r.page_id or 0, r.text) for r in extract_text(pages).collect()) == [(0, "a"), (1, ""), (2, ""), (2, "b")]
