@@ -6,6 +6,7 @@ every document that the stage before it kept.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +19,31 @@ from quayside.llm.queries import tokenizer_file
 from quayside.llm.simhash import near_duplicates
 
 
+# Tells the rows of a stage apart, whose doc_id may be null, shared or repeated. It sorts by doc_id first.
+ROW_KEY = "__row_key"
+
+
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents, each with the place of its row in the files they are read from; others are written first."""
+    place = [F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    try:
+        return docs.select("*", F.struct("doc_id", *place).alias(ROW_KEY))
+    except AnalysisException:
+        return materialize(docs, "documents").select("*", F.struct("doc_id", *place).alias(ROW_KEY))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among the dropped ones, with all their columns.
+    """The documents whose row key is not among the dropped ones, without the key.
 
-    The dropped ids are written first, so Spark knows their size and sends
+    The dropped keys are written first, so Spark knows their size and sends
     them to the documents if they are few.
     """
-    dropped = materialize(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    place = lambda df: [df[ROW_KEY]["file"], df[ROW_KEY]["row"]]
+    file, row = place(dropped)
+    dropped = materialize(dropped.select(file.alias("dropped_file"), row.alias("dropped_row")).distinct(), "dropped")
+    file, row = place(docs)
+    same = (file == dropped["dropped_file"]) & (row == dropped["dropped_row"])
+    return docs.join(dropped, same, "left_anti").drop(ROW_KEY)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,18 +54,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    docs = _with_row_keys(docs)
+    return _without(docs, exact_duplicates(docs, ROW_KEY).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    found = near_duplicates(docs, shingle=3, distance=3)
-    return _without(docs, found.where("doc_id <> component_id"))
+    docs = _with_row_keys(docs)
+    found = near_duplicates(docs, shingle=3, distance=3, id_column=ROW_KEY)
+    return _without(docs, found.where(F.col(ROW_KEY) != F.col("component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, contaminated_documents(docs, read_table(spark, folder, "benchmark")))
+    docs = _with_row_keys(docs)
+    return _without(docs, contaminated_documents(docs, read_table(spark, folder, "benchmark"), id_column=ROW_KEY))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
