@@ -47,8 +47,13 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without any letter."""
+    """Drop documents whose language cannot be told: those without any letter.
+
+    If no document has a label, no language is learned and the letters alone decide.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(language_id.has_letter(docs["text"]))
     return docs.where(language_id.language(docs["text"], model)["lang_pred"] != language_id.UNDETERMINED)
 
 

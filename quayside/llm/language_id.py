@@ -195,6 +195,16 @@ def language(text: Column, model: LanguageModel) -> Column:
     return label(text)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has any letter; a null text has none."""
+
+    @F.arrow_udf("boolean")
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, text.as_py() or "")) for text in texts], pa.bool_())
+
+    return find(text)
+
+
 def fold(id_column: str | Column, folds: int = 4) -> Column:
     """A row's fold from the CRC-32 of its id as text; null ids fall in that of the empty text."""
     column = F.col(id_column) if isinstance(id_column, str) else id_column

@@ -55,5 +55,10 @@ def test_rows_with_null_shared_and_repeated_ids(spark, tmp_path):
     assert sorted(texts) == sorted([*clean.values(), copied, repeated, "near"])
 
 
+def test_documents_without_any_language_label(spark):
+    docs = spark.createDataFrame([(1, "a text", None), (2, "12 ?!", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
 def test_tokenizer_files_exist():
     assert open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8").read(1) == "{"
