@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.session import scratch_folder
@@ -55,3 +56,10 @@ class BoundedCache(dict):
 def byte_symbols(text: str) -> str:
     """The bytes of a text as byte-level vocabularies write them, one character each."""
     return text.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Spread unsigned 64-bit values evenly over their range; different values stay different."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))

@@ -12,6 +12,7 @@ from quayside.llm.common import read_table
 from quayside.llm.decontamination import contaminated_documents
 from quayside.llm.exact_dedup import exact_duplicates
 from quayside.llm.html_text import extract_text
+from quayside.llm.minhash import similar_documents
 from quayside.llm.packing import pack_sequences
 from quayside.llm.secrets import find_secrets, span_text
 from quayside.llm.sharding import assign_shards
@@ -100,6 +101,11 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"), shingle=3, distance=3)
 
 
+def similar_document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents connected by sets of two-word shingles that have at least 80% of their union in common."""
+    return similar_documents(read_table(spark, folder, "documents"), shingle=2, percent=80)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, also with other numbers, names or units."""
     return contaminated_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
