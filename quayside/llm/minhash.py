@@ -106,10 +106,13 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows).view(np.int64)))
 
 
-def shingle_sets(docs: DataFrame, shingle: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id``, ``shingles`` (their sorted hashes), ``n_shingles``, ``low`` and ``high`` (a key of the set) and ``bands``."""
-    source = docs.select(docs[id_column].alias("id"), docs[text_column].cast("binary").alias("text"))
-    names = ["id", "shingles", "n_shingles", "low", "high", "bands"]
+def shingle_sets(docs: DataFrame, shingle: int, content: str) -> DataFrame:
+    """The key of each text's set (``low``, ``high``, ``n_shingles``) and its ``bands`` or its ``shingles``.
+
+    ``docs`` holds ``id`` and ``text``. Shingles are sorted 64-bit hashes.
+    """
+    source = docs.select("id", F.col("text").cast("binary").alias("text"))
+    lists = {"bands": lambda sets: list(band_hashes(signatures(sets))), "shingles": lambda sets: sets}[content]
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(shingle)
@@ -119,16 +122,28 @@ def shingle_sets(docs: DataFrame, shingle: int, id_column: str = "doc_id", text_
                 low, high = (np.array([np.bitwise_xor.reduce(mix(s ^ seed)) for s in sets], np.uint64) for seed in SET_SEEDS)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("id").take(pa.array(places)), _lists(sets), pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), _lists(list(band_hashes(signatures(sets)))),
+                        batch.column("id").take(pa.array(places)), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)),
+                        pa.array([len(s) for s in sets], pa.int64()), _lists(lists(sets)),
                     ],
-                    names,
+                    ["id", *SET_KEY, content],
                 )
 
-    schema = f"id {source.schema['id'].dataType.simpleString()}, shingles array<long>, n_shingles long, low long, high long, bands array<long>"
+    schema = f"id {source.schema['id'].dataType.simpleString()}, low long, high long, n_shingles long, {content} array<long>"
     return source.mapInArrow(hash_texts, schema)
 
 
+def sets_of(nodes: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+    """``node`` and ``shingles`` of the given nodes, from the text of one document (``id``) of each.
+
+    Other documents may share that id; the key of their set tells them apart.
+    """
+    nodes = materialize(nodes.select("id", "node", *SET_KEY), "candidates")
+    ids = nodes.select(F.col("id").alias("wanted")).distinct()
+    texts = docs.join(ids, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
+    found = shingle_sets(texts, shingle, "shingles").drop("id").join(nodes.drop("id"), SET_KEY)
+    return materialize(found.groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
+
+
 def shared_buckets(sets: DataFrame) -> DataFrame:
     """The members of every bucket that holds several sets: ``bucket``, ``node``, ``n_shingles``, ``size`` and ``first``."""
     members = sets.select(F.explode("bands").alias("bucket"), "node", "n_shingles")
@@ -199,16 +214,13 @@ def similar_documents(
     stay. Null ids have a component like others, whose smallest id ignores
     nulls; rows that share the smallest id all stay. Other columns are not read.
     """
-    prints = materialize(shingle_sets(docs, shingle, id_column, text_column), "shingles")
+    texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
+    prints = materialize(shingle_sets(texts, shingle, "bands"), "signatures")
     # Documents with equal sets are one node from here on.
     nodes = prints.where("n_shingles > 0").groupBy(*SET_KEY).agg(F.first("bands").alias("bands"), F.min("id").alias("id"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
     members = materialize(shared_buckets(nodes), "buckets")
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", *SET_KEY)
-    sets = materialize(
-        prints.select("shingles", *SET_KEY).join(wanted, SET_KEY).groupBy("node").agg(F.first("shingles").alias("shingles")),
-        "sets",
-    )
+    sets = sets_of(nodes.join(members.select("node").distinct(), "node", "left_semi"), texts, shingle)
     labelled = nodes.select("id", "node", *SET_KEY).join(similar_components(members, sets, percent), "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
