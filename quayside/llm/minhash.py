@@ -7,7 +7,7 @@ hashes, and a text is finished as soon as no later visit can lower any slot.
 
 Signatures are cut into bands, and texts with an equal band share a bucket.
 Buckets only propose links; each link is confirmed on the full sets. In a
-bucket all members are compared with one of them first. Members that this
+bucket all members are compared with the best connected one first. Members that this
 leaves in different components are compared with ever more of the others, so
 a group of near copies needs few comparisons and no link is missed.
 """
@@ -145,10 +145,18 @@ def sets_of(nodes: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def shared_buckets(sets: DataFrame) -> DataFrame:
-    """The members of every bucket that holds several sets: ``bucket``, ``node``, ``n_shingles``, ``size`` and ``first``."""
+    """The members of every bucket that holds several sets: ``bucket``, ``node``, ``n_shingles``, ``size`` and ``first``.
+
+    ``first`` is the member that shares buckets with most others. The original
+    of a group of near copies is alike to each of them, so it comes out here
+    and connects the group in one comparison each.
+    """
     members = sets.select(F.explode("bands").alias("bucket"), "node", "n_shingles")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
-    return members.join(buckets, "bucket")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(members.join(sizes, "bucket"), "buckets")
+    shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
+    first = members.join(shared, "node").groupBy("bucket").agg(F.max(F.struct("shared", "node"))["node"].alias("first"))
+    return members.join(first, "bucket")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -219,7 +227,7 @@ def similar_documents(
     # Documents with equal sets are one node from here on.
     nodes = prints.where("n_shingles > 0").groupBy(*SET_KEY).agg(F.first("bands").alias("bands"), F.min("id").alias("id"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    members = materialize(shared_buckets(nodes), "buckets")
+    members = materialize(shared_buckets(nodes), "members")
     sets = sets_of(nodes.join(members.select("node").distinct(), "node", "left_semi"), texts, shingle)
     labelled = nodes.select("id", "node", *SET_KEY).join(similar_components(members, sets, percent), "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
