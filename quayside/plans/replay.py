@@ -8,16 +8,18 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.entities import ORDER_DETAILS, ORDERS, PRODUCTS, Entity
 from quayside.functions.time import FIRST_RUN, UTC
+from quayside.operators.incremental import AUDIT_CREATED, AUDIT_UPDATED, latest_per_key, resolve_latest
 from quayside.plans.warehouse import TIME_CURSOR, Warehouse
-from quayside.sources.journal import Journal
+from quayside.sources.journal import Journal, is_written
 from quayside.sources.raw import landed_until
-from quayside.sources.tables import run_id
 
 # The two nights of the incremental scenarios: loads at 01:00, transforms at 02:00.
 NIGHT_1_LOAD = dt.datetime(2024, 7, 1, 1, 0, tzinfo=UTC)
@@ -74,37 +76,71 @@ def _micros(t: dt.datetime) -> int:
     return round(t.timestamp() * 1_000_000)
 
 
-def nights_with_changes(bronze: DataFrame, calendar: list[tuple[dt.datetime, dt.datetime]]) -> list[bool]:
-    """Which nights of the calendar find a non-empty silver delta.
+@dataclass(frozen=True)
+class Night:
+    """A night that changes a silver table, as epoch microseconds: its run, and the mark it takes changes after."""
 
-    Night k's delta is non-empty when some row landed by its load changed
-    after silver's mark, the run time of the last night that wrote rows
-    (the first night takes every landed row). That needs only the greatest
-    change time and the row count per load, one small row per nightly
-    load, so the nights can be planned on the driver before any run.
+    run: int
+    mark: int | None
+
+
+def changing_nights(bronze: DataFrame, calendar: list[tuple[dt.datetime, dt.datetime]]) -> tuple[list[Night], DataFrame]:
+    """The nights of a calendar that find changes, and which of them look at each load's rows.
+
+    A night finds changes when some row landed by then has changed after
+    silver's mark, the run time of the last night that wrote rows (the first
+    takes every landed row). That needs only the greatest change time of each
+    load, one small row per load, so all nights are known before any runs.
+    The second result has one row for each load and night: ``landed``, ``run``
+    and ``mark``. It leaves out nights whose mark is past the load's changes,
+    so a load has a row or two.
     """
     # Times travel as epoch microseconds so no client time zone applies.
-    per_load = (
+    loads = (
         bronze.groupBy(F.unix_micros("landed_at").alias("landed"))
-        .agg(F.max(F.unix_micros("updated_at")).alias("latest"), F.count(F.lit(1)).alias("rows"))
+        .agg(F.max(F.unix_micros("updated_at")).alias("latest"))
         .orderBy("landed")
         .collect()
     )
-    out, mark, i = [], None, 0
-    landed_rows, latest = 0, None
+    nights: list[Night] = []
+    looks: list[tuple[int, int, int | None]] = []
     for load_ts, run_ts in calendar:
-        load, run = _micros(load_ts), _micros(run_ts)
-        while i < len(per_load) and per_load[i]["landed"] <= load:
-            landed_rows += per_load[i]["rows"]
-            u = per_load[i]["latest"]
-            if u is not None and (latest is None or u > latest):
-                latest = u
-            i += 1
-        changed = landed_rows > 0 if mark is None else latest is not None and latest > mark
-        out.append(changed)
-        if changed:
-            mark = run
-    return out
+        mark = nights[-1].run if nights else None
+        # Loads that silver has not passed yet.
+        landed = [r for r in loads if r["landed"] <= _micros(load_ts)]
+        fresh = [r for r in landed if mark is None or (r["latest"] is not None and r["latest"] > mark)]
+        if fresh:
+            nights.append(Night(_micros(run_ts), mark))
+            looks += [(r["landed"], _micros(run_ts), mark) for r in fresh]
+    return nights, bronze.sparkSession.createDataFrame(looks, "landed long, run long, mark long")
+
+
+def nightly_changes(bronze: DataFrame, entity: Entity, looks: DataFrame) -> DataFrame:
+    """The silver rows that each night writes, for all nights in one job, with their audit times."""
+    seen = bronze.join(looks, F.unix_micros("landed_at") == F.col("landed")).where(
+        F.col("mark").isNull() | (F.unix_micros("updated_at") > F.col("mark"))
+    )
+    versions = latest_per_key(
+        seen.select("run", *entity.columns), ["run", entity.key], ["updated_at", *entity.tie_columns]
+    )
+    run = F.timestamp_micros("run")
+    names = [F.col(source).alias(target) for source, target in entity.renames]
+    return versions.select(*names, run.alias(AUDIT_CREATED), run.alias(AUDIT_UPDATED))
+
+
+def price_at_night(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Give each written line the price that its product had in silver after the same night's run."""
+    following = Window.partitionBy("code_product").orderBy(AUDIT_UPDATED)
+    prices = products.where("code_product is not null").select(
+        F.col("code_product").alias("priced"), F.col("nmb_price").alias("mtr_product_price"),
+        F.col(AUDIT_UPDATED).alias("since"), F.lead(AUDIT_UPDATED).over(following).alias("until"),
+    )
+    run = F.col(AUDIT_UPDATED)
+    valid = (F.col("code_product") == F.col("priced")) & (run >= F.col("since"))
+    columns = [c for c in lines.columns if c not in (AUDIT_CREATED, AUDIT_UPDATED)]
+    return lines.join(prices, valid & (F.col("until").isNull() | (run < F.col("until"))), "left").select(
+        *columns, "mtr_product_price", AUDIT_CREATED, AUDIT_UPDATED
+    )
 
 
 def replay_nightly_runs(
@@ -112,48 +148,43 @@ def replay_nightly_runs(
     products: DataFrame,
     lines: DataFrame,
     calendar: list[tuple[dt.datetime, dt.datetime]] | None = None,
-    compact_every: int = 30,
+    nights_at_a_time: int = 120,
 ) -> DataFrame:
     """Backfill the silver products and order lines night by night.
 
-    Runs are processed strictly in order; each night commits its tables and
-    is then recorded in the warehouse journal, so a stopped backfill resumes
-    after the last recorded night. A night interrupted between its two
-    tables is simply run again: its run id sees the tables as they were
-    before it. Nights without changes are known in advance and cost no job.
-    Every ``compact_every`` nights both tables are compacted, so reads list
-    a bounded number of run folders however long the backfill.
+    The marks of all nights follow from the loads, so the rows that many
+    nights write are prepared in one job. The nights are then committed
+    strictly in order, each by its entry in the warehouse's journal; silver
+    holds the rows of committed nights only. A stopped backfill goes on after
+    the last committed night and takes up rows that were already prepared.
+    The current tables are written at the end, from where nightly refreshes
+    continue.
     """
     calendar = calendar or nightly_calendar()
     journal = Journal(wh.spark, f"{wh.root}/_journal")
-    finished = journal.finished()
-    product_nights = nights_with_changes(products, calendar)
-    line_nights = nights_with_changes(lines, calendar)
-    current_products: DataFrame | None = None
-    for night, ((load, run), product_change, line_change) in enumerate(
-        zip(calendar, product_nights, line_nights), start=1
-    ):
-        rid = run_id(run)
-        if rid in finished:
-            continue
-        if product_change:
-            wh.refresh_silver(PRODUCTS, landed_until(products, load), run, known_nonempty=True)
-        if product_change or current_products is None:
-            if current_products is not None:
-                current_products.unpersist()
-            current_products = wh.current(PRODUCTS.silver_table, upto=rid)
-            if current_products is not None:
-                current_products = current_products.cache()
-        if line_change:
-            wh.refresh_silver(
-                ORDER_DETAILS, landed_until(lines, load), run, known_nonempty=True, products=current_products
-            )
-        if compact_every and night % compact_every == 0:
-            wh.compact(PRODUCTS.silver_table)
-            wh.compact(ORDER_DETAILS.silver_table)
-        journal.finish(rid)
-    if current_products is not None:
-        current_products.unpersist()
+    _, product_looks = changing_nights(products, calendar)
+    nights, looks = changing_nights(lines, calendar)
+    product_changes = nightly_changes(products, PRODUCTS, product_looks)
+    parts = []
+    for first in range(0, len(nights), nights_at_a_time):
+        some = nights[first : first + nights_at_a_time]
+        folder = f"{wh.root}/_changes/{some[0].run}-{some[-1].run}"
+        finished = journal.finished()
+        if not is_written(wh.spark, folder):
+            of_these = looks.where(F.col("run").between(some[0].run, some[-1].run))
+            changes = price_at_night(nightly_changes(lines, ORDER_DETAILS, of_these), product_changes)
+            changes.write.mode("overwrite").parquet(folder)
+        for night in some:
+            if str(night.run) not in finished:
+                journal.finish(str(night.run))
+        parts.append(wh.spark.read.parquet(folder))
+    for entity, changes in ((PRODUCTS, [product_changes]), (ORDER_DETAILS, parts)):
+        if changes:
+            log = reduce(DataFrame.unionByName, changes)
+            latest = log.agg(F.unix_micros(F.max(AUDIT_UPDATED))).first()[0]
+            if latest is not None:
+                run_ts = dt.datetime.fromtimestamp(0, UTC) + dt.timedelta(microseconds=latest)
+                wh.replace(entity.silver_table, resolve_latest(log, [entity.silver_key]), run_ts)
     return wh.current(ORDER_DETAILS.silver_table)
 
 
