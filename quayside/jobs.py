@@ -21,6 +21,7 @@ from quayside.functions.time import UTC as _UTC
 from quayside.plans import approx as _approx
 from quayside.plans import gold as _gold
 from quayside.plans import history as _history
+from quayside.plans import kept_current as _kept_current
 from quayside.plans import learning as _learning
 from quayside.plans import maintenance as _maintenance
 from quayside.plans import monitors as _monitors
@@ -297,6 +298,7 @@ def order_revisions(spark: SparkSession, root: str) -> DataFrame:
 _SILVER_NAMES = [e.silver_table for e in ALL]
 # The catalog database of the published gold tables, and the nights (load, refresh) published there.
 _GOLD_DATABASE = "quayside_gold"
+_CURRENT_DATABASE = "quayside_current"
 _PUBLISHED_NIGHTS = tuple(
     (_dt.datetime(2024, 12, day, 1, 0, tzinfo=_UTC), _dt.datetime(2024, 12, day, 2, 0, tzinfo=_UTC)) for day in (29, 31)
 )
@@ -349,6 +351,12 @@ def publish_gold_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(f"{_GOLD_DATABASE}.product_per_country")
 
 
+def gold_kept_current(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after monthly refreshes in which edited headers, renamed categories and moved lines count."""
+    bronze = raw_bronze(spark, root)
+    return _kept_current.gold_kept_current(bronze, _kept_current.month_end_loads(bronze["order_details"]), _CURRENT_DATABASE)
+
+
 def fact_grain_check(spark: SparkSession, root: str) -> DataFrame:
     """(order, product) pairs held by more than one fact row after an incremental night."""
     return _monitors.fact_grain_check(gold_fact_incremental(spark, root))
