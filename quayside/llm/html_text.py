@@ -42,6 +42,10 @@ SPACE = re.compile(r"[ \t\n\r\f]+")
 # Cells wider than this are not padded, as tables that lay out whole pages have them.
 WIDEST_PADDED = 60
 CELL_GAP = "  "
+# Browsers let a cell span no more columns.
+MOST_COLUMNS = 1000
+# Elements that start a new line even right after a list marker.
+LISTS = {"ul", "ol", "li", "dl", "table"}
 
 
 class Flow:
@@ -51,11 +55,25 @@ class Flow:
         self.parts: list[str] = []
         self.due = 0
         self.fresh = True  # no text on the current line yet
+        self.marked = False  # only a list marker on the current line yet
 
     def new_line(self, breaks: int = 1) -> None:
+        if self.marked:
+            return
         self.due = max(self.due, breaks)
         self.fresh = True
 
+    def line_break(self) -> None:
+        """End the line; a further break leaves a blank line."""
+        self.marked = False
+        self.new_line(min(self.due + 1, 2) if self.fresh else 1)
+
+    def mark(self, text: str) -> None:
+        """Start a list item, whose first block goes on in the same line."""
+        self.marked = False
+        self.verbatim(text)
+        self.marked = True
+
     def add(self, text: str) -> None:
         if self.fresh:
             text = text.lstrip(" ")
@@ -67,16 +85,16 @@ class Flow:
             text = text[1:]
         if text:
             self.parts.append(text)
-            self.due, self.fresh = 0, False
+            self.due, self.fresh, self.marked = 0, False, False
 
     def verbatim(self, text: str) -> None:
         if self.parts and self.fresh:
             self.parts.append("\n" * self.due)
         self.parts.append(text)
-        self.due, self.fresh = 0, False
+        self.due, self.fresh, self.marked = 0, False, False
 
     def text(self) -> str:
-        return re.sub(r" +(?=\n)", "", "".join(self.parts)).strip("\n ")
+        return "\n".join(line.rstrip(" ") for line in "".join(self.parts).split("\n")).strip("\n ")
 
 
 class PageText(HTMLParser):
@@ -86,6 +104,7 @@ class PageText(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.flows = [Flow()]
         self.tables: list[list[list[str]]] = []
+        self.columns: list[int] = []
         self.lists: list[int | None] = []
         self.stack: list[tuple[str, bool]] = []
         self.open: Counter = Counter()
@@ -99,7 +118,7 @@ class PageText(HTMLParser):
         elif tag in BLOCKS and self.open["p"]:
             self._end_implied({"p"}, {"td", "th", "table", "button"})
         if tag == "br":
-            self.flows[-1].new_line()
+            self.flows[-1].line_break()
         if tag in VOID:
             if tag == "hr":
                 self.flows[-1].new_line(2)
@@ -113,13 +132,15 @@ class PageText(HTMLParser):
         if self.hidden:
             return
         flow = self.flows[-1]
+        if tag in LISTS:
+            flow.marked = False
         if tag in BLOCKS:
             flow.new_line(2 if tag in PARAGRAPHS and not self.lists else 1)
         if tag in ("ul", "ol"):
             self.lists.append(1 if tag == "ol" else None)
         elif tag == "li":
             number = self.lists[-1] if self.lists else None
-            flow.verbatim("  " * (len(self.lists) - 1) + (f"{number}. " if number else "- "))
+            flow.mark("  " * (len(self.lists) - 1) + (f"{number}. " if number else "- "))
             if number:
                 self.lists[-1] += 1
         elif tag == "table":
@@ -129,6 +150,8 @@ class PageText(HTMLParser):
             self.tables[-1].append([])
         elif tag in ("td", "th"):
             self.flows.append(Flow())
+            columns = dict(attributes).get("colspan") or ""
+            self.columns.append(min(int(columns), MOST_COLUMNS) if columns.isdecimal() and columns.isascii() else 1)
 
     def handle_endtag(self, tag: str) -> None:
         if self.open[tag]:
@@ -174,14 +197,16 @@ class PageText(HTMLParser):
         self.hidden -= hides
         if not shown:
             return
+        if tag in LISTS:
+            self.flows[-1].marked = False
         if tag in ("td", "th"):
-            cell = self.flows.pop().text()
+            cell, columns = self.flows.pop().text(), self.columns.pop()
             if not self.tables:
                 self.flows[-1].add(f" {cell} ")
             else:
                 if not self.tables[-1]:
                     self.tables[-1].append([])
-                self.tables[-1][-1].append(cell)
+                self.tables[-1][-1] += [cell, *[""] * (columns - 1)]
         elif tag == "table":
             outside = self.flows.pop().text()
             text = "\n".join(filter(None, [outside, table_text(self.tables.pop())]))

@@ -137,6 +137,11 @@ def _inverse_frequencies(rows: DataFrame, total: int) -> np.ndarray:
     return np.log((1 + total) / (1 + found)) + 1
 
 
+def sample_chance(*columns: str) -> Column:
+    """A number from 0 to 1 for each row, by a hash of its columns."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1_000_000)) / 1_000_000
+
+
 def train(
     rows: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang",
     rows_per_language: int = ROWS_PER_LANGUAGE,
@@ -145,7 +150,8 @@ def train(
 
     Document frequencies cover all rows. The classifier is fitted on about
     ``rows_per_language`` whole texts of each language, chosen by a hash of
-    the id, a fifth of which set the temperature.
+    id and text, a fifth of which set the temperature. Rows that repeat both
+    are chosen together.
     """
     rows = rows.select(
         rows[id_column].alias("id"), rows[text_column].alias("text"), rows[label_column].alias("label")
@@ -155,7 +161,7 @@ def train(
     if not languages:
         return LanguageModel([], np.ones(1 << BUCKET_BITS), np.zeros((0, 1 << BUCKET_BITS)))
     idf = _inverse_frequencies(rows, sum(sizes.values()))
-    chance = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
+    chance = sample_chance("id", "text")
     share = F.create_map(*[F.lit(x) for label in languages for x in (label, rows_per_language / sizes[label])])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -64,18 +64,18 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page after a round trip through web archives, equal payloads stored once."""
+    """Every page after a round trip through web archives, equal payloads stored once. A null id stays null."""
     pages = read_table(spark, folder, "pages")
     archives = scratch_folder(spark, "archives")
     prefix = "urn:page:"
     write_archives(
         pages.select(
-            F.concat(F.lit(prefix), "page_id").alias("id"), F.col("page_id").alias("order"),
+            F.concat(F.lit(prefix), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("id"), F.col("page_id").alias("order"),
             F.col("url").alias("uri"), F.col("html").cast("binary").alias("payload"),
         ),
         archives,
     )
-    page_id = lambda column: F.replace(column, F.lit(prefix), F.lit("")).cast("long")
+    page_id = lambda column: F.replace(column, F.lit(prefix), F.lit("")).try_cast("long")
     return read_archives(spark, archives).select(
         page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page_id("refers_to").alias("refers_to"),

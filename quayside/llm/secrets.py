@@ -22,6 +22,8 @@ from quayside.llm.common import materialize
 GAP = "\0"
 # Alternatives of an expression beyond which a part counts as a gap.
 MOST_ALTERNATIVES = 64
+# Matches of a text that are placed together.
+BLOCK_MATCHES = 512
 
 
 @dataclass(frozen=True)
@@ -111,21 +113,39 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
         F.transform(F.split(text, rule.pattern, -1), lambda between: F.length(between)).alias("before"),
     )
-    empty = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
+    spans_type = "array<struct<start:int,order:int,kind:string,end:int>>"
+    empty = F.array().cast(spans_type)
+    place = lambda done, m: F.struct(
+        (done["at"] + m["before"] + F.length(m["match"])).alias("at"),
+        F.when(
+            F.length(m["value"]) >= rule.least,
+            F.concat(done["spans"], F.array(F.struct(
+                (done["at"] + m["before"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"),
+                (done["at"] + m["before"] + F.length(m["match"])).alias("end"),
+            ))),
+        ).otherwise(done["spans"]).alias("spans"),
+    )
+    # Every step copies the array it extends, so matches are placed in blocks, whose spans are joined once.
+    # The array around all matches gives them a name, without which they would be searched again for each block.
+    blocks = F.transform(
+        F.array(found),
+        lambda matches: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(BLOCK_MATCHES)),
+            lambda first: F.slice(matches, first, BLOCK_MATCHES),
+        ),
+    )
     placed = F.aggregate(
-        F.filter(found, lambda m: m["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda done, m: F.struct(
-            (done["at"] + m["before"] + F.length(m["match"])).alias("at"),
-            F.when(
-                F.length(m["value"]) >= rule.least,
-                F.concat(done["spans"], F.array(F.struct(
-                    (done["at"] + m["before"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"),
-                    (done["at"] + m["before"] + F.length(m["match"])).alias("end"),
-                ))),
-            ).otherwise(done["spans"]).alias("spans"),
+        blocks[0],
+        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans_type}>").alias("blocks")),
+        lambda done, matches: F.aggregate(
+            F.filter(matches, lambda m: m["match"].isNotNull()),
+            F.struct(done["at"].alias("at"), empty.alias("spans")),
+            place,
+            lambda block: F.struct(
+                block["at"].alias("at"), F.concat(done["blocks"], F.array(block["spans"])).alias("blocks")
+            ),
         ),
-        lambda done: done["spans"],
+        lambda done: F.flatten(done["blocks"]),
     )
     return F.when(F.regexp_like(text, pattern), placed).otherwise(empty)
 

@@ -122,3 +122,17 @@ def test_pages_of_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, "<p>a", "x"), (2, "<p>b", "x")], "page_id long, html string, text string")
     assert sorted((r.page_id or 0, r.text) for r in extract_text(pages).collect()) == [(0, "a"), (1, ""), (2, ""), (2, "b")]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<ul><li><p>a</p><p>b</p></li><li></li><li>c</li></ul>", "- a\nb\n-\n- c"),
+    ("<ul><li><ul><li><div>a</div></li></ul></li></ul>", "-\n  - a"),
+    ("a<br>b<br><br>c<br><br><br>d", "a\nb\n\nc\n\nd"),
+    ("<table><tr><td>a<td>b<td>c<tr><td colspan=2>d<td>e</table>", "a  b  c\nd     e"),
+])
+def test_lists_breaks_and_spanning_cells(html, text):
+    assert visible_text(html) == text
+
+
+def test_long_runs_of_spaces_take_linear_time():
+    assert visible_text("<pre>a" + " " * 1_000_000 + "b" + " " * 1_000_000 + "\nc</pre>") == "a" + " " * 1_000_000 + "b\nc"
