@@ -18,6 +18,7 @@ from quayside.entities import CUSTOMERS as _CUSTOMERS
 from quayside.entities import ORDER_DETAILS as _ORDER_DETAILS
 from quayside.entities import ORDERS as _ORDERS
 from quayside.functions.time import UTC as _UTC
+from quayside.plans import alerts as _alerts
 from quayside.plans import approx as _approx
 from quayside.plans import gold as _gold
 from quayside.plans import history as _history
@@ -263,6 +264,11 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return _monitors.quality_report({name: b.table(name) for name in _monitors.QUALITY_CHECKS})
 
 
+def quality_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The checks whose failures appeared, grew, shrank or vanished with each nightly load."""
+    return _alerts.quality_alerts(raw_bronze(spark, root))
+
+
 def customers_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's state as known at the end of 2024-09-30."""
     return _history.customers_as_of(raw_bronze(spark, root)["customers"])
