@@ -436,7 +436,7 @@ def landing_load_report(spark: SparkSession, root: str) -> DataFrame:
 def compact_bronze(spark: SparkSession, root: str) -> DataFrame:
     """bronze_order_details rewritten without repeated rows, by creation day."""
     bronze = raw_bronze(spark, root)["order_details"]
-    table = _bronze_table(spark, f"{scratch_folder(spark, 'compaction')}/bronze_order_details")
+    table = _bronze_table(spark, f"{scratch_folder(spark, 'compaction')}/bronze_order_details", _ORDER_DETAILS)
     return _maintenance.compact_bronze(bronze, _ORDER_DETAILS, table, _DEFAULT_RUN_TS)
 
 

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from quayside.entities import CATEGORIES, CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, SHIPPERS
+from quayside.entities import ALL, CATEGORIES, CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, SHIPPERS
 from quayside.plans import gold
 from quayside.plans.silver import DEFAULT_RUN_TS, build_silver
 
@@ -78,3 +78,8 @@ class FullBuild:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+def without_rows(spark: SparkSession, name: str) -> DataFrame:
+    """A silver or gold table as built from empty bronze tables; dimensions still have their unknown member."""
+    return FullBuild({e.name: spark.createDataFrame([], e.bronze_schema) for e in ALL}).table(name)

@@ -77,6 +77,8 @@ def forecast_demand(daily: DataFrame, last_day=None, horizon: int = HORIZON_DAYS
     """
     if last_day is None:
         last_day = daily.agg(F.max("day")).first()[0]
+    if last_day is None:
+        return daily.sparkSession.createDataFrame([], FORECAST_SCHEMA)
     end = pd.Timestamp(last_day)
     known = daily.where(F.col("day") <= F.lit(end.date()).cast("date"))
     return known.groupBy("code_product").applyInPandas(_fit_and_forecast(end, horizon), FORECAST_SCHEMA)
@@ -119,8 +121,10 @@ def segment_customers(features: DataFrame, k: int = SEGMENTS, seed: int = 7) ->
     """Cluster customers on log-scaled, standardised recency, frequency and spend.
 
     KMeans runs distributed in Spark ML. Segments are renumbered so that 0
-    is the cluster with the highest mean spend.
+    is the cluster with the highest mean spend. No customers have no segment.
     """
+    if features.isEmpty():
+        return features.select("code_customer", "recency_days", "frequency", "monetary", F.lit(0).alias("segment"))
     logged = features.select(
         "*",
         F.log1p("recency_days").alias("r"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quayside.entities import ORDER_DETAILS, ORDERS, PRODUCTS, Entity
 from quayside.functions.time import FIRST_RUN, UTC
 from quayside.operators.incremental import AUDIT_CREATED, AUDIT_UPDATED, latest_per_key, resolve_latest
+from quayside.plans.build import without_rows
 from quayside.plans.warehouse import TIME_CURSOR, Warehouse
 from quayside.sources.journal import Journal, is_written
 from quayside.sources.raw import landed_until
@@ -33,6 +34,12 @@ OUTAGE_NIGHTS = tuple(
 TWO_NIGHTS = ((NIGHT_1_LOAD, NIGHT_1_RUN), (NIGHT_2_LOAD, NIGHT_2_RUN))
 
 
+def _current(wh: Warehouse, name: str) -> DataFrame:
+    """A table after a replay; without any changes it has its columns and no rows."""
+    rows = wh.current(name)
+    return without_rows(wh.spark, name) if rows is None else rows
+
+
 def replay_silver(
     wh: Warehouse,
     entity: Entity,
@@ -43,7 +50,7 @@ def replay_silver(
     """Run one silver model night by night; returns the table after the last night."""
     for load, run in nights:
         wh.refresh_silver(entity, landed_until(bronze, load), run, cursor)
-    return wh.current(entity.silver_table)
+    return _current(wh, entity.silver_table)
 
 
 def replay_fact(
@@ -62,7 +69,7 @@ def replay_fact(
         for entity in (PRODUCTS, ORDERS, ORDER_DETAILS):
             wh.refresh_silver(entity, landed_until(bronze[entity.name], load), run, cursor)
         wh.refresh_fact(run, order_scope, literal_unknown)
-    return wh.current("gold_fact_order_details")
+    return _current(wh, "gold_fact_order_details")
 
 
 def nightly_calendar(
@@ -185,7 +192,7 @@ def replay_nightly_runs(
             if latest is not None:
                 run_ts = dt.datetime.fromtimestamp(0, UTC) + dt.timedelta(microseconds=latest)
                 wh.replace(entity.silver_table, resolve_latest(log, [entity.silver_key]), run_ts)
-    return wh.current(ORDER_DETAILS.silver_table)
+    return _current(wh, ORDER_DETAILS.silver_table)
 
 
 def fact_drift(incremental: DataFrame, rebuilt: DataFrame) -> DataFrame:
