@@ -8,8 +8,8 @@ hashes, and a text is finished as soon as no later visit can lower any slot.
 Signatures are cut into bands, and texts with an equal band share a bucket.
 Buckets only propose links; each link is confirmed on the full sets. In a
 bucket all members are compared with the best connected one first. Members that this
-leaves in different components are compared with ever more of the others, so
-a group of near copies needs few comparisons and no link is missed.
+leaves apart from it are compared with ever more of the others, so a group of
+near copies needs few comparisons and no link is missed.
 """
 
 from __future__ import annotations
@@ -178,28 +178,30 @@ def similar_components(members: DataFrame, sets: DataFrame, percent: int) -> Dat
         .select(F.col("first").alias("a"), F.col("node").alias("b"))
     )
     components = materialize(connected_components(confirmed(pairs, sets, percent)), "components")
-    # Each member has a place in its bucket by the hash of its node; those up to `done` were compared with all others.
+    # Each member has a place in its bucket by the hash of its node. Those before `done` were compared already.
     place = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30) * F.col("size")
     done, until = 0, FIRST_PIVOTS
     while True:
+        label = lambda node: components.select(F.col("node").alias(node), F.col("component").alias(f"label_of_{node}"))
         labelled = (
             members.where((F.col("size") > 2) & (F.col("size") > done))
-            .join(components, "node", "left")
-            .select("*", F.coalesce("component", "node").alias("label"), place.alias("place"))
+            .join(label("node"), "node", "left").join(label("first"), "first", "left")
+            .select(
+                "bucket", "node", "n_shingles", place.alias("place"), F.coalesce("label_of_node", "node").alias("label"),
+                F.coalesce("label_of_first", "first").alias("first_label"), "first",
+            )
         )
-        split = labelled.groupBy("bucket").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l < h")
-        rest = materialize(labelled.join(split, "bucket", "left_semi"), "unresolved")
-        if rest.isEmpty():
+        # Of two members in different components, at least one is apart from the bucket's first.
+        apart = materialize(labelled.where("label <> first_label").select("bucket", "node", "n_shingles", "label"), "apart")
+        if apart.isEmpty():
             return components
-        pivots = rest.where((F.col("place") >= done) & (F.col("place") < until) & (F.col("node") != F.col("first")))
-        pivots = pivots.select("bucket", *(F.col(c).alias(f"pivot_{c}") for c in ("node", "label", "place", "n_shingles")))
+        pivots = labelled.where((F.col("place") >= done) & (F.col("place") < until) & (F.col("node") != F.col("first")))
+        pivots = pivots.select("bucket", *(F.col(c).alias(f"pivot_{c}") for c in ("node", "label", "n_shingles")))
         pairs = (
-            rest.where((F.col("place") >= done) & (F.col("node") != F.col("first")))
-            .join(pivots, "bucket")
+            apart.join(pivots, "bucket")
             .where("label <> pivot_label")
-            .where((F.col("place") >= until) | (F.col("node") > F.col("pivot_node")))
             .where(alike(F.col("n_shingles"), F.col("pivot_n_shingles")))
-            .select(F.col("pivot_node").alias("a"), F.col("node").alias("b"))
+            .select(F.least("node", "pivot_node").alias("a"), F.greatest("node", "pivot_node").alias("b"))
             .distinct()
         )
         links = materialize(confirmed(pairs, sets, percent), "links")
