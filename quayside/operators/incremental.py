@@ -21,8 +21,7 @@ def high_water_mark(
 ) -> dt.datetime:
     """Greatest value of ``ts``, or ``floor`` for a missing or empty table.
 
-    One aggregate row comes back to the driver; the scan itself prunes to a
-    single column and reads Parquet footers' statistics where it can.
+    The scan reads this column alone, and one row comes back to the driver.
     """
     if df is None:
         return floor
