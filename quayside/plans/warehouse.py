@@ -83,13 +83,14 @@ class Warehouse:
         return run_time(runs[-1]) if runs else None
 
     def current(
-        self, name: str, upto: str | None = None, since: dt.datetime | None = None
+        self, name: str, upto: str | None = None, since: dt.datetime | None = None, only: DataFrame | None = None
     ) -> DataFrame | None:
         """Current rows of a table (as of run ``upto`` when given).
 
         With ``since``, only rows written after that time: a key's newest
         version after it is its newest of all, so older versions are left out
-        before they are resolved.
+        before they are resolved. With ``only``, a table of keys, just the rows
+        of these keys.
         """
         tbl = self.table(name)
         runs = tbl.committed_runs(upto=upto)
@@ -98,6 +99,8 @@ class Warehouse:
             return None
         if since is not None:
             log = log.where(F.col(AUDIT_UPDATED) > F.lit(since))
+        if only is not None:
+            log = log.join(only, on=self.keys(name), how="left_semi")
         if len(runs) == 1:
             # One run holds one row per key already (each run commits a
             # deduplicated delta); nothing to resolve.
@@ -252,9 +255,11 @@ class Warehouse:
         rid = run_id(run_ts)
         mark = self.mark(FACT, before=rid)
         delta = self.current(ORDER_DETAILS.silver_table, upto=rid, since=mark)
-        orders = self.current("silver_orders", upto=rid)
         if delta is None:
             return False
+        # A night's lines need the headers of their own orders only.
+        needed = None if mark is None else delta.select("code_order").distinct()
+        orders = self.current("silver_orders", upto=rid, only=needed)
         if orders is None:
             orders = self.spark.createDataFrame(
                 [], "code_order bigint, code_customer bigint, code_shipper bigint, dsc_order_date timestamp"
