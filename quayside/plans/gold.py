@@ -11,6 +11,7 @@ literal '-1' instead, so they read as the unknown member.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -274,8 +275,10 @@ def fact_from_dimensions(
     return with_audit(rows, run_ts)
 
 
-def product_per_country(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Product name, unit price and customer country for every fact row.
+def product_per_country(
+    fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Product name, unit price and customer country for every fact row, after the fact columns to ``keep``.
 
     Two left lookups on the hashed keys; no aggregation, so the row count
     equals the fact's. A key without a dimension row shows NULL.
@@ -283,10 +286,10 @@ def product_per_country(fact: DataFrame, dim_products: DataFrame, dim_customers:
     products = dim_products.where(F.col("sk_product").isNotNull()).select("sk_product", "dsc_product_name")
     customers = dim_customers.where(F.col("sk_customer").isNotNull()).select("sk_customer", "dsc_customer_country")
     return (
-        fact.select("sk_product", "sk_customer", "mtr_product_price")
+        fact.select(*dict.fromkeys(["sk_product", "sk_customer", "mtr_product_price", *keep]))
         .join(products, on="sk_product", how="left")
         .join(customers, on="sk_customer", how="left")
-        .select("dsc_product_name", "mtr_product_price", "dsc_customer_country")
+        .select(*keep, "dsc_product_name", "mtr_product_price", "dsc_customer_country")
     )
 
 
