@@ -39,6 +39,7 @@ from quayside.sources.raw import RawZone
 from quayside.sources.raw import landed_until as _landed_until
 from quayside.sources.tables import RunLogTable as _RunLogTable
 from quayside.sources.tables import run_id as _run_id
+from quayside.streaming import awaiting as _awaiting
 from quayside.streaming import jobs as _streams
 
 
@@ -144,6 +145,19 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return _reports.monthly_revenue(b.gold_fact_order_details, b.silver_orders)
 
 
+def product_performance_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales, customers and growth per product, with share and rank in its category."""
+    b = full_build(spark, root)
+    return _reports.product_performance_monthly(b.gold_fact_order_details, b.silver_orders, b.gold_dim_products)
+
+
+def revenue_by_country_at_order(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by the customer's country when ordering, beside today's."""
+    b = full_build(spark, root)
+    addresses = _history.country_intervals(b.bronze["customers"])
+    return _reports.revenue_by_country_at_order(b.gold_fact_order_details, b.silver_orders, b.silver_customers, addresses)
+
+
 def top_products_per_country(spark: SparkSession, root: str) -> DataFrame:
     """The five best-selling products by revenue in each country."""
     b = full_build(spark, root)
@@ -477,6 +491,13 @@ def stream_daily_orders_watermarked(spark: SparkSession, root: str) -> DataFrame
     return _streams.stream_daily_orders_watermarked(bronze, f"{base}/daily", f"{base}/_checkpoint")
 
 
+def stream_lines_await_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed order lines with the header of their order, which may land up to five days later."""
+    use_warehouse_time_zone(spark)
+    lines, orders = (RawZone(spark, root).stream(e.bronze_table, e.bronze_schema) for e in (_ORDER_DETAILS, _ORDERS))
+    return _awaiting.stream_lines_await_orders(lines, orders, scratch_folder(spark, "stream"), ended=True)
+
+
 # Learned models ------------------------------------------------------------------------
 
 

@@ -201,6 +201,75 @@ def repeat_customer_cohorts(orders: DataFrame) -> DataFrame:
     ).withColumn("rate", F.col("returning").cast("double") / F.col("customers"))
 
 
+def product_performance_monthly(fact: DataFrame, orders: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Monthly sales and customers of each product, their growth, and its share and rank within its category.
+
+    Sales first shrink to one row per product, month and customer, then to one
+    per product and month; only these few rows are compared with each other.
+    """
+    dates = orders.where(F.col("code_order").isNotNull() & F.col("dsc_order_date").isNotNull()).select(
+        F.col("code_order").alias("dd_code_order"), "code_customer", month_start("dsc_order_date").alias("month")
+    )
+    per_customer = (
+        _per_order(fact.where(F.col("dd_code_order").isNotNull()), "sk_product")
+        .join(dates, on="dd_code_order")
+        .groupBy("sk_product", "month", "code_customer")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.count(F.lit(1)).alias("orders"))
+    )
+    monthly = per_customer.groupBy("sk_product", "month").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("orders").alias("orders"),
+        F.count("code_customer").alias("customers"),
+    )
+    names = dim_products.where(F.col("sk_product").isNotNull()).select(
+        "sk_product", F.col("dsc_product_name").alias("product_name"), F.col("dsc_category_name").alias("category")
+    )
+    by_month = Window.partitionBy("sk_product").orderBy("month")
+    category = Window.partitionBy("category", "month")
+    follows = F.lag("month").over(by_month) == F.col("month") - F.expr("INTERVAL 1 MONTH")
+    ratio = lambda of: F.when(of != 0, F.col("revenue").cast("double") / of.cast("double"))
+    return monthly.join(names, on="sk_product", how="left").select(
+        "sk_product", "month", "product_name", "category", "revenue", "units", "orders", "customers",
+        (ratio(F.when(follows, F.lag("revenue").over(by_month))) - 1).alias("growth"),
+        ratio(F.sum("revenue").over(category)).alias("category_share"),
+        F.when(F.col("revenue").isNotNull(), F.rank().over(category.orderBy(F.desc_nulls_last("revenue"))))
+        .cast("bigint").alias("category_rank"),
+    )
+
+
+def revenue_by_country_at_order(
+    fact: DataFrame, orders: DataFrame, customers: DataFrame, addresses: DataFrame
+) -> DataFrame:
+    """Revenue, orders and lines by the customer's country when ordering and today's.
+
+    ``addresses`` holds each customer's countries with the time in which they
+    held (:func:`quayside.plans.history.country_intervals`), so an order
+    matches one at most.
+    """
+    headers = orders.where(F.col("code_order").isNotNull()).select(
+        F.col("code_order").alias("dd_code_order"), "code_customer", "dsc_order_date"
+    )
+    sales = _per_order(fact).join(headers, on="dd_code_order", how="left")
+    # Sales without a customer have no country; they skip the lookups, where all would meet in one task.
+    known = F.col("code_customer").isNotNull()
+    today = customers.where(known).select("code_customer", normalize_country("dsc_customer_country").alias("country_now"))
+    date = F.col("dsc_order_date")
+    held = (
+        (F.col("code_customer") == F.col("address_of"))
+        & (F.col("valid_from").isNull() | (date >= F.col("valid_from")))
+        & (F.col("valid_to").isNull() | (date < F.col("valid_to")))
+        & date.isNotNull()
+    )
+    placed = sales.where(known).join(today, on="code_customer", how="left").join(
+        addresses.withColumnRenamed("code_customer", "address_of"), held, "left"
+    )
+    rows = placed.withColumn("country_then", normalize_country("country")).unionByName(
+        sales.where(~known), allowMissingColumns=True
+    )
+    return _roll_up(rows, "country_then", "country_now").select("country_then", "country_now", "revenue", "orders", "lines")
+
+
 # Reference SQL (DuckDB) ---------------------------------------------------------
 
 _NORM = "lower(trim(c.dsc_customer_country))"
@@ -283,3 +352,35 @@ FROM (SELECT code_customer,
              max(date_trunc('month', dsc_order_date AT TIME ZONE 'UTC')) AT TIME ZONE 'UTC' AS last_month
       FROM silver_orders WHERE code_customer IS NOT NULL AND dsc_order_date IS NOT NULL GROUP BY 1)
 GROUP BY 1"""
+
+
+PRODUCT_PERFORMANCE_MONTHLY_SQL = gold_ctes() + """
+, m AS (SELECT f.sk_product, date_trunc('month', o.dsc_order_date AT TIME ZONE 'UTC') AS month,
+               CAST(sum(f.mtr_prod_total_amount) AS DECIMAL(38,9)) AS revenue, CAST(sum(f.mtr_quantity) AS BIGINT) AS units,
+               count(DISTINCT f.dd_code_order) AS orders, count(DISTINCT o.code_customer) AS customers
+        FROM gold_fact_order_details f JOIN silver_orders o ON f.dd_code_order = o.code_order
+        WHERE o.dsc_order_date IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT m.*, p.dsc_product_name AS product_name, p.dsc_category_name AS category
+      FROM m LEFT JOIN gold_dim_products p ON m.sk_product = p.sk_product)
+SELECT n.sk_product, n.month AT TIME ZONE 'UTC' AS month, n.product_name, n.category, n.revenue, n.units, n.orders, n.customers,
+       CAST(n.revenue AS DOUBLE) / nullif(CAST(b.revenue AS DOUBLE), 0) - 1 AS growth,
+       CAST(n.revenue AS DOUBLE) / nullif((SELECT CAST(sum(x.revenue) AS DOUBLE) FROM n x
+           WHERE x.month = n.month AND x.category IS NOT DISTINCT FROM n.category), 0) AS category_share,
+       CASE WHEN n.revenue IS NOT NULL THEN 1 + (SELECT count(*) FROM n x WHERE x.month = n.month
+           AND x.category IS NOT DISTINCT FROM n.category AND x.revenue > n.revenue) END AS category_rank
+FROM n LEFT JOIN m b ON b.sk_product = n.sk_product AND b.month = n.month - INTERVAL 1 MONTH"""
+
+REVENUE_BY_COUNTRY_AT_ORDER_SQL = gold_ctes() + """
+, v AS (SELECT CustomerID, updated_at, Country FROM (
+          SELECT *, row_number() OVER (PARTITION BY CustomerID, updated_at ORDER BY CustomerName DESC NULLS LAST,
+                 ContactName DESC NULLS LAST, Address DESC NULLS LAST, City DESC NULLS LAST, PostalCode DESC NULLS LAST,
+                 Country DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
+          FROM bronze_customers WHERE CustomerID IS NOT NULL AND updated_at IS NOT NULL) WHERE rn = 1),
+o AS (SELECT o.code_order, lower(trim(c.dsc_customer_country)) AS country_now,
+             (SELECT lower(trim(v.Country)) FROM v WHERE v.CustomerID = o.code_customer AND o.dsc_order_date IS NOT NULL
+              ORDER BY v.updated_at <= o.dsc_order_date DESC,
+                       abs(epoch_us(v.updated_at) - epoch_us(o.dsc_order_date)) LIMIT 1) AS country_then
+      FROM silver_orders o LEFT JOIN silver_customers c ON c.code_customer = o.code_customer)
+SELECT country_then, country_now, CAST(sum(f.mtr_prod_total_amount) AS DECIMAL(38,9)) AS revenue,
+       count(DISTINCT f.dd_code_order) AS orders, count(*) AS lines
+FROM gold_fact_order_details f LEFT JOIN o ON o.code_order = f.dd_code_order GROUP BY 1, 2"""

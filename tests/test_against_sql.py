@@ -32,6 +32,8 @@ CASES = {
             "revenue_by_category",
             "revenue_by_shipper",
             "monthly_revenue",
+            "product_performance_monthly",
+            "revenue_by_country_at_order",
             "top_products_per_country",
             "customer_lifetime_value",
             "basket_size_distribution",
@@ -83,6 +85,7 @@ CASES = {
     "landing_load_report": (jobs.landing_load_report, landing_sql.LANDING_LOAD_REPORT_SQL),
     "compact_bronze": (jobs.compact_bronze, COMPACT_BRONZE_SQL),
     "stream_silver_order_details": (jobs.stream_silver_order_details, stream_sql.STREAM_SILVER_ORDER_DETAILS_SQL),
+    "stream_lines_await_orders": (jobs.stream_lines_await_orders, stream_sql.STREAM_LINES_AWAIT_ORDERS_SQL),
     "stream_hourly_change_counts": (jobs.stream_hourly_change_counts, stream_sql.STREAM_HOURLY_CHANGE_COUNTS_SQL),
 }
 
