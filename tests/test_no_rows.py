@@ -19,7 +19,8 @@ def empty(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", [
     "compact_bronze", "customer_segments", "demand_forecast", "fact_drift_after_incremental", "fact_grain_check",
     "gold_fact_incremental", "gold_fact_order_scope", "gold_kept_current", "quality_alerts", "refresh_after_outage",
-    "replay_nightly_runs", "silver_customers_batch_cursor", "silver_customers_incremental",
+    "product_performance_monthly", "replay_nightly_runs", "revenue_by_country_at_order", "silver_customers_batch_cursor",
+    "silver_customers_incremental", "stream_lines_await_orders",
 ])
 def test_no_rows(spark, empty, name):
     found = getattr(jobs, name)(spark, empty)
