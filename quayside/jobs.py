@@ -30,13 +30,14 @@ from quayside.plans import nightly as _nightly
 from quayside.plans import replay as _replay
 from quayside.plans import reports as _reports
 from quayside.plans.build import FullBuild
-from quayside.plans.ingest import bronze_table as _bronze_table
 from quayside.plans.silver import DEFAULT_RUN_TS as _DEFAULT_RUN_TS
 from quayside.plans.warehouse import BATCH_CURSOR, Warehouse
 from quayside.session import scratch_folder, use_warehouse_time_zone
 from quayside.sources import landing as _landing
 from quayside.sources.raw import RawZone
 from quayside.sources.raw import landed_until as _landed_until
+from quayside.sources.bronze import CREATED_DAY as _CREATED_DAY
+from quayside.sources.bronze import BronzeTable as _BronzeTable
 from quayside.sources.tables import RunLogTable as _RunLogTable
 from quayside.sources.tables import run_id as _run_id
 from quayside.streaming import awaiting as _awaiting
@@ -429,7 +430,7 @@ def refresh_from_landed_exports(spark: SparkSession, root: str) -> DataFrame:
     """The sales fact of a full build over bronze and the landed export files of every entity."""
     bronze = raw_bronze(spark, root)
     base = scratch_folder(spark, "exports")
-    landed = {e.name: _bronze_table(spark, f"{base}/{e.bronze_table}", e) for e in ALL}
+    landed = {e.name: _BronzeTable(spark, f"{base}/{e.bronze_table}", e) for e in ALL}
     classified = _landing.classify_lines(RawZone(spark, root).landing_lines())
     _landing.load_exports(classified, landed, _landing_tables(spark, base)[1], _run_id(_DEFAULT_RUN_TS))
     extended = {
@@ -450,7 +451,7 @@ def landing_load_report(spark: SparkSession, root: str) -> DataFrame:
 def compact_bronze(spark: SparkSession, root: str) -> DataFrame:
     """bronze_order_details rewritten without repeated rows, by creation day."""
     bronze = raw_bronze(spark, root)["order_details"]
-    table = _bronze_table(spark, f"{scratch_folder(spark, 'compaction')}/bronze_order_details", _ORDER_DETAILS)
+    table = _RunLogTable(spark, f"{scratch_folder(spark, 'compaction')}/bronze_order_details", [_CREATED_DAY])
     return _maintenance.compact_bronze(bronze, _ORDER_DETAILS, table, _DEFAULT_RUN_TS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.entities import Entity
-from quayside.plans.ingest import CREATED_DAY
+from quayside.sources.bronze import CREATED_DAY
 from quayside.sources.tables import RunLogTable, run_id
 
 

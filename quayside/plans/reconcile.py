@@ -18,10 +18,10 @@ from quayside.entities import ORDERS
 from quayside.functions.time import ts_literal
 from quayside.operators.dimensional import project_rename
 from quayside.operators.incremental import upsert, with_audit
-from quayside.plans.ingest import CREATED_DAY
 from quayside.plans.warehouse import FACT, Warehouse
 from quayside.session import scratch_folder
-from quayside.sources.tables import RunLogTable, run_id
+from quayside.sources.bronze import BronzeTable
+from quayside.sources.tables import run_id
 
 # Keys that one checksum covers, at each step.
 RANGE_WIDTHS = (1 << 16, 1 << 8)
@@ -72,7 +72,7 @@ def differences(
     )
 
 
-def repair_orders(wh: Warehouse, bronze: RunLogTable, found: DataFrame, run_ts: dt.datetime) -> None:
+def repair_orders(wh: Warehouse, bronze: BronzeTable, found: DataFrame, run_ts: dt.datetime) -> None:
     """Bring orders in line with the source, given their :func:`differences`.
 
     Missing and altered orders are added to bronze as new versions, and no
@@ -81,8 +81,8 @@ def repair_orders(wh: Warehouse, bronze: RunLogTable, found: DataFrame, run_ts:
     """
     changed = found.where(F.col("difference") != DELETED).select(*ORDERS.columns)
     gone = found.where(F.col("difference") == DELETED).select(F.col(ORDERS.key).alias("gone"))
-    versions = changed.select("*", ts_literal(run_ts).alias("landed_at"), F.to_date("created_at").alias(CREATED_DAY))
-    bronze.commit_if_rows(run_id(run_ts), versions)
+    versions = changed.select("*", ts_literal(run_ts).alias("landed_at"))
+    bronze.append(run_id(run_ts), versions)
     for name, code in ((ORDERS.silver_table, ORDERS.silver_key), (FACT, "dd_code_order")):
         rows = wh.current(name)
         if rows is None:

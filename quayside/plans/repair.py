@@ -17,10 +17,11 @@ from quayside.entities import ORDER_DETAILS, Entity
 from quayside.functions.time import FLOOR_MARK, ts_literal
 from quayside.operators.incremental import upsert, with_audit
 from quayside.operators.dimensional import project_rename
-from quayside.plans.ingest import CREATED_DAY, bronze_rows
 from quayside.plans.silver import attach_line_price, current_versions
 from quayside.plans.warehouse import Warehouse
-from quayside.sources.tables import RunLogTable, run_id
+from quayside.session import scratch_folder
+from quayside.sources.bronze import RUN, BronzeTable
+from quayside.sources.tables import run_id
 
 
 def with_skipped(history: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def with_skipped(history: DataFrame) -> DataFrame:
 
 
 def repair_skipped(
-    wh: Warehouse, entity: Entity, bronze: RunLogTable, skipped: DataFrame, products: DataFrame, run_ts: dt.datetime
+    wh: Warehouse, entity: Entity, bronze: BronzeTable, skipped: DataFrame, products: DataFrame, run_ts: dt.datetime
 ) -> DataFrame:
     """Append skipped rows to bronze and upsert silver; returns silver as read back.
 
@@ -55,12 +56,15 @@ def repair_skipped(
     columns = [*entity.columns, "landed_at"]
     rows = skipped.select(*columns)
     touched = rows.select(F.col(entity.key).alias("touched")).distinct()
-    held = bronze_rows(bronze, entity)
+    held = bronze.read().where(F.col(RUN) != rid).select(*columns)
     held = held.join(touched, held[entity.key].eqNullSafe(touched["touched"]), "left_semi")
-    added = bronze.commit_if_rows(rid, rows.exceptAll(held).withColumn(CREATED_DAY, F.to_date("created_at")))
-    if added:
+    folder = scratch_folder(wh.spark, "skipped")
+    rows.exceptAll(held).write.parquet(folder)
+    added = wh.spark.read.schema(rows.schema).parquet(folder)
+    if not added.isEmpty():
+        bronze.append(rid, added)
         before = current_versions(held, entity)
-        late = bronze.read([rid]).select(*entity.columns)
+        late = added.select(*entity.columns)
         changed = current_versions(before.unionByName(late), entity).subtract(before)
         delta = project_rename(changed, entity.renames)
         if entity is ORDER_DETAILS:

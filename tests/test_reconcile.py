@@ -10,10 +10,11 @@ from quayside.entities import ORDERS
 from quayside.functions.time import UTC
 from quayside.jobs import raw_bronze
 from quayside.operators.dimensional import project_rename
-from quayside.plans.ingest import bronze_rows, bronze_table
+from quayside.plans.ingest import bronze_rows
 from quayside.plans.reconcile import differences, differing_ranges, repair_orders
 from quayside.plans.silver import DEFAULT_RUN_TS, current_versions
 from quayside.plans.warehouse import FACT, Warehouse
+from quayside.sources.bronze import BronzeTable
 from tests.oracle import canonical
 
 
@@ -35,7 +36,7 @@ def test_repair_of_silver_fact_and_bronze(spark, small, tmp_path):
     rows = raw_bronze(spark, small)
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.refresh_table(FACT, rows, DEFAULT_RUN_TS)
-    bronze = bronze_table(spark, str(tmp_path / "bronze"), ORDERS)
+    bronze = BronzeTable(spark, str(tmp_path / "bronze"), ORDERS)
     held = current_versions(rows["orders"], ORDERS).where("OrderID is not null")
     moved = dt.datetime(2020, 1, 1, tzinfo=UTC)
     source = held.where("OrderID % 10 <> 3").withColumn(
@@ -48,4 +49,4 @@ def test_repair_of_silver_fact_and_bronze(spark, small, tmp_path):
     left = wh.current(FACT)
     deleted = held.where("OrderID % 10 = 3").select(F.col("OrderID").alias("dd_code_order"))
     assert left.join(deleted, "dd_code_order").count() == 0 < left.where("dd_code_order % 10 = 4").count()
-    assert {r.OrderID % 10 for r in bronze_rows(bronze, ORDERS).collect()} == {4}
+    assert {r.OrderID % 10 for r in bronze_rows(bronze).collect()} == {4}

@@ -16,7 +16,8 @@ from quayside import jobs
 from quayside.entities import ALL, BY_NAME
 from quayside.functions.time import UTC
 from quayside.plans.gold import product_per_country
-from quayside.plans.ingest import bronze_rows, bronze_table, ingest_entity
+from quayside.plans.ingest import bronze_rows, ingest_entity
+from quayside.sources.bronze import BronzeTable
 from quayside.plans.warehouse import BATCH_CURSOR, Warehouse
 from quayside.sources.tables import RunLogTable
 
@@ -73,9 +74,9 @@ def _source(spark, rows, name):
 def _run_night(spark, wh, root, rows, run_ts, cursor="time", order_scope=False):
     bronze = {}
     for entity in ALL:
-        table = bronze_table(spark, f"{root}/bronze/{entity.bronze_table}", entity)
+        table = BronzeTable(spark, f"{root}/bronze/{entity.bronze_table}", entity)
         ingest_entity(spark, _source(spark, rows, entity.name), entity, table, f"{root}/landing", run_ts)
-        bronze[entity.name] = bronze_rows(table, entity)
+        bronze[entity.name] = bronze_rows(table)
     for entity in ALL:
         wh.refresh_silver(entity, bronze[entity.name], run_ts, cursor)
     wh.refresh_dimensions(run_ts)
