@@ -1,10 +1,11 @@
 """Harmonic packing of tokenized documents into training sequences.
 
-Class ``k`` of harmonic packing holds pieces of a ``k``-th of the capacity,
-and each of its sequences takes exactly ``k`` pieces. Documents are cut where
-their length in binary says, so every piece fills its share completely and a
-full sequence has no padding. A class needs no knowledge of the others or of
-other workers: each task packs its own documents and nothing is shuffled.
+Class ``k`` of harmonic packing holds the documents that fit ``k`` times, but
+not ``k + 1`` times, into a sequence, and each of its sequences takes exactly
+``k`` of them. What room they leave is filled from one document after another,
+so only these are cut and a full sequence has no padding. A class needs no
+knowledge of the others or of other workers: each task packs its own documents
+and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +50,8 @@ class WordEncoder:
             spec = json.load(file)
         self.special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.parts = BoundedCache(self._part, 150_000)
-        self.words = BoundedCache(self._word, 250_000)
+        self.parts = BoundedCache(self._part, 300_000)
+        self.words = BoundedCache(self._word, 600_000)
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -56,11 +59,15 @@ class WordEncoder:
 
     def _word(self, word: str) -> bytes:
         if LATIN.fullmatch(word) and not self.special.search(word):
-            return b"".join(map(self.parts.__getitem__, self.pattern.findall(word.lower())))
+            word = word.lower()
+            if word.isalpha():
+                return self.parts[word]
+            return b"".join(map(self.parts.__getitem__, self.pattern.findall(word)))
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _part(self, part: str) -> bytes:
-        return array("I", [token.id for token in self.model.tokenize(byte_symbols(part))]).tobytes()
+        symbols = part if part.isascii() else byte_symbols(part)
+        return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
 
 
 @lru_cache(4)
@@ -77,24 +84,64 @@ def cut_lengths(length: int, capacity: int) -> list[int]:
     ]
 
 
-def fill(pieces: Iterator[tuple[int, object]], capacity: int) -> Iterator[list[tuple[int, object]]]:
-    """Group (length, piece) pairs into sequences of a power of two tokens.
+class Piece(NamedTuple):
+    """Consecutive tokens of one document, from its token ``start`` on."""
 
-    Pieces wait in the open sequence of their class until it has its fixed
-    number. What is left at the end goes largest first into the fewest
-    sequences whose lengths are powers of two, so these need no padding.
+    doc_id: object
+    start: int
+    ids: bytes
+    doc_tokens: int
+
+    @property
+    def length(self) -> int:
+        return len(self.ids) // 4
+
+    def cut(self, length: int) -> tuple[Piece, Piece | None]:
+        """The first ``length`` tokens, and the rest if there is one."""
+        if self.length <= length:
+            return self, None
+        head, tail = self.ids[: 4 * length], self.ids[4 * length :]
+        return self._replace(ids=head), self._replace(start=self.start + length, ids=tail)
+
+
+def fill(room: int, pieces: Iterator[Piece]) -> tuple[list[Piece], Piece | None]:
+    """Pieces that fill the room exactly while there are some, and the rest of the last one."""
+    taken, rest = [], None
+    while room and (piece := next(pieces, None)):
+        part, rest = piece.cut(room)
+        taken.append(part)
+        room -= part.length
+    return taken, rest
+
+
+def harmonic_sequences(documents: Iterator[Piece], capacity: int) -> Iterator[list[Piece]]:
+    """Group documents of at most ``capacity`` tokens into full sequences, by class.
+
+    What is left at the end goes into the fewest sequences whose lengths are
+    powers of two, so these need no padding either.
     """
     waiting = defaultdict(list)
-    for length, piece in pieces:
-        waiting[length].append((length, piece))
-        if len(waiting[length]) == capacity // length:
-            yield waiting.pop(length)
-    rest = [pair for length in sorted(waiting, reverse=True) for pair in waiting[length]]
-    for target in cut_lengths(sum(length for length, _ in rest), capacity):
-        sequence = []
-        while target:
-            sequence.append(rest.pop(0))
-            target -= sequence[-1][0]
+    left, rest = [], None
+    for document in documents:
+        count = capacity // document.length
+        waiting[count].append(document)
+        if len(waiting[count]) < count:
+            continue
+        sequence = waiting.pop(count)
+        room = capacity - sum(piece.length for piece in sequence)
+        if room:
+            taken, rest = fill(room, chain([rest] if rest else [], documents))
+            sequence += taken
+            room -= sum(piece.length for piece in taken)
+        if room:  # no document is left to fill it
+            left += sequence
+        else:
+            yield sequence
+    left += [piece for pieces in waiting.values() for piece in pieces] + ([rest] if rest else [])
+    total, rest = sum(piece.length for piece in left), None
+    pieces = iter(left)
+    for length in cut_lengths(total, capacity):
+        sequence, rest = fill(length, chain([rest] if rest else [], pieces))
         yield sequence
 
 
@@ -128,22 +175,23 @@ def pack_sequences(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
 
-        def pieces():
+        def documents() -> Iterator[Piece]:
             for batch in batches:
                 for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
                     ids = encoder.ids(text.as_py() or "") + end
-                    start, total = 0, len(ids) // 4
-                    for length in cut_lengths(total, capacity):
-                        yield length, (doc_id, start, length, ids[4 * start : 4 * (start + length)], total)
-                        start += length
+                    rest = Piece(doc_id, 0, ids, len(ids) // 4)
+                    while rest:
+                        piece, rest = rest.cut(capacity)
+                        yield piece
 
         # Ids of different tasks differ in their upper bits.
         sequence_id = TaskContext.get().partitionId() << 33
         rows = []
-        for sequence in fill(pieces(), capacity):
+        for sequence in harmonic_sequences(documents(), capacity):
             offset = 0
-            for length, piece in sequence:
-                rows.append((*piece, sequence_id, offset))
+            for piece in sequence:
+                length = piece.length
+                rows.append((piece.doc_id, piece.start, length, piece.ids, piece.doc_tokens, sequence_id, offset))
                 offset += length
             sequence_id += 1
             if len(rows) >= BATCH_PIECES:

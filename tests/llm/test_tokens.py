@@ -5,13 +5,13 @@ from __future__ import annotations
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from quayside.llm.packing import cut_lengths, pack_sequences, word_encoder
+from quayside.llm.packing import Piece, cut_lengths, harmonic_sequences, pack_sequences, word_encoder
 from quayside.llm.queries import tokenizer_file, with_checksums
 from quayside.llm.token_counts import longest_prefix, prefix_counter, token_counts
 
@@ -99,3 +99,16 @@ def test_word_ids_of_all_scripts():
 
 def test_tokenizer_folder_is_configured():
     assert os.path.dirname(tokenizer_file("x")) == os.environ["TOKENIZER_DIR"].rstrip("/")
+
+
+def test_most_documents_stay_whole_in_their_class():
+    lengths = [1 + (37 * i * i) % 90 for i in range(2_000)]
+    whole = [Piece(i, 0, bytes(4 * n), n) for i, n in enumerate(lengths)]
+    documents = [part for piece in whole for part in piece.cut(64) if part]
+    sequences = list(harmonic_sequences(iter(documents), 64))
+    sizes = [sum(piece.length for piece in sequence) for sequence in sequences]
+    assert sum(sizes) == sum(lengths) and sizes == cut_lengths(sum(lengths), 64)
+    pieces = Counter(piece.doc_id for sequence in sequences for piece in sequence)
+    fitting = [i for i, n in enumerate(lengths) if n <= 64]
+    assert sum(pieces[i] == 1 for i in fitting) > 0.7 * len(fitting)
+    assert list(harmonic_sequences(iter([]), 64)) == []
