@@ -40,6 +40,8 @@ PLACEHOLDERS = np.array([xxh64_intdigest(kind, 1) for kind in ("<number>", "<uni
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Words that a window must have besides placeholders.
 PLAIN_WORDS = 3
+# Items of fewer words occur in ordinary prose, so they must have a line to themselves.
+WORDS_WITHIN_PROSE = 3
 # Most benchmark windows that are sent to the workers at a time (8 bytes each).
 WINDOWS_PER_PASS = 4_000_000
 FILTER_BITS = 22
@@ -94,6 +96,12 @@ def window_hashes(codes: np.ndarray, size: int, templated: bool) -> np.ndarray:
     return hashes
 
 
+def lines_of(length: int, text: str, known: BoundedCache) -> np.ndarray:
+    """Where the lines of ``length`` words start, in words; marks alone are no words."""
+    counts = np.array([sum(not known[word] & IS_MARK for word in line.split()) for line in text.splitlines()], np.int64)
+    return (np.cumsum(counts) - counts)[counts == length]
+
+
 def _windows(source: DataFrame, size: int, wanted=None, kinds: list[tuple[bool, int]] = ()) -> DataFrame:
     """Windows of the words and of the template, with slot values; of documents, only the wanted ones.
 
@@ -129,6 +137,8 @@ def _windows(source: DataFrame, size: int, wanted=None, kinds: list[tuple[bool,
                     if templated and len(places):
                         filled = np.concatenate([[0], np.cumsum(slots)])
                         places = places[length - (filled[places + length] - filled[places]) >= PLAIN_WORDS]
+                    elif wanted is not None and len(places) and length < WORDS_WITHIN_PROSE:
+                        places = np.intersect1d(places, lines_of(length, text, known))[:1]
                     elif length < size:  # a whole item, which one place shows as well as many
                         places = places[np.unique(hashes[places], return_index=True)[1]]
                     if len(places) and copy is None:
@@ -206,7 +216,8 @@ def contaminated_documents(
     occur in it in the item's order, with at most half the item's length
     inserted or left out: either windows of its template, with consistent
     slots, or windows of its very words. An item of fewer than ``window``
-    words must occur as a whole. The result has one row for each such document
+    words must occur as a whole, and one of fewer than three words on a line
+    of its own: "Yes" is no trace of a benchmark within a sentence. The result has one row for each such document
     and item: the id, the item's id, ``coverage`` and ``changed_slots`` (slots
     of the matched windows with another value than the item's). Clean
     documents have no row. Null and empty texts match nothing; rows with a
