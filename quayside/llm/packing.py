@@ -50,8 +50,8 @@ class WordEncoder:
             spec = json.load(file)
         self.special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.parts = BoundedCache(self._part, 300_000)
-        self.words = BoundedCache(self._word, 600_000)
+        self.parts = BoundedCache(self._part, 150_000)
+        self.words = BoundedCache(self._word, 350_000)
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
