@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside.entities import ORDER_DETAILS, ORDERS, PRODUCTS
 from quayside.functions.time import UTC
 from quayside.jobs import raw_bronze
-from quayside.plans.kept_current import gold_kept_current
+from quayside.plans.kept_current import gold_kept_current, refresh_current
 from quayside.plans.silver import current_versions
 from quayside.sources.raw import landed_until
 from tests.oracle import canonical
@@ -58,3 +58,16 @@ def test_refreshes_equal_full_builds(spark, small):
     assert len({r.audit_updated_at for r in rows}) == 3
     assert found.where(F.col("dsc_category_name").isNull()).count() < found.count()
     assert spark.table("current_test.gold_fact_order_details").count() == len(rows)
+
+
+def test_a_refresh_writes_only_what_changed(spark, small):
+    bronze = raw_bronze(spark, small)
+    spark.sql("CREATE DATABASE IF NOT EXISTS current_test")
+    hour = dt.timedelta(hours=1)
+    first = refresh_current(bronze, None, None, LOADS[1], LOADS[1] + hour, "current_test")
+    second = refresh_current(bronze, first, LOADS[1], LOADS[2], LOADS[2] + hour, "current_test")
+    fact = spark.table("current_test.gold_fact_order_details")
+    changed = fact.where(F.col("audit_updated_at") == F.lit(LOADS[2] + hour)).count()
+    written = second.fact.read(spark, second.fact.runs[-1:])
+    assert 0 < changed < fact.count()
+    assert written.where("here").count() == changed
