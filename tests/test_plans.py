@@ -9,7 +9,10 @@ from quayside.entities import ORDER_DETAILS
 from quayside.functions.time import UTC
 from quayside.operators.incremental import changed_since
 from quayside.plans.silver import current_versions
-from quayside.sources.raw import RawZone
+from quayside.plans.warehouse import FACT, Warehouse
+from quayside.session import scratch_folder
+from quayside.sources.landing import land_json, scan_json
+from quayside.sources.raw import RawZone, landed_until
 
 
 def _plan(df) -> str:
@@ -33,3 +36,23 @@ def test_reports_stay_on_the_jvm_and_prune_tables(spark, small):
         plan = _plan(job(spark, small))
         assert "EvalPython" not in plan
     assert "bronze_customers" not in _plan(jobs.revenue_by_shipper(spark, small))
+
+
+def test_checks_shuffle_only_what_they_need(spark, small):
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    night = dt.datetime(2024, 12, 1, 1, tzinfo=UTC)
+    bronze = jobs.raw_bronze(spark, small)
+    wh.refresh({name: landed_until(rows, night) for name, rows in bronze.items()}, night)
+    checks = wh.refresh(bronze, night + dt.timedelta(days=1), cursor="batch")
+    assert len(wh.table(FACT).committed_runs()) == 2
+    resolved = [line for line in _plan(checks).splitlines() if "max(struct(" in line]
+    assert not any("mtr_order_total_value" in line for line in resolved)
+    assert checks.count() == 27
+
+
+def test_landed_batches_are_compressed(spark, small, tmp_path):
+    rows = RawZone(spark, small).bronze(ORDER_DETAILS)
+    path = land_json(rows, str(tmp_path), ORDER_DETAILS, dt.datetime(2024, 12, 1, 1, tzinfo=UTC))
+    landed = scan_json(spark, path, ORDER_DETAILS)
+    assert all(file.endswith(".json.gz") for file in landed.inputFiles())
+    assert landed.count() == rows.count()
