@@ -6,6 +6,7 @@ from quayside.operators.incremental import (
     high_water_mark,
     latest_per_key,
     resolve_latest,
+    resolve_over_base,
     upsert,
     with_audit,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "latest_per_key",
     "project_rename",
     "resolve_latest",
+    "resolve_over_base",
     "run_checks",
     "unknown_member",
     "upsert",

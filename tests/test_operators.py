@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.time import UTC
 from tests.oracle import canonical
-from quayside.operators import latest_per_key, resolve_latest, run_checks, upsert, with_audit
+from quayside.operators import latest_per_key, resolve_latest, resolve_over_base, run_checks, upsert, with_audit
 
 SCHEMA = "k bigint, u timestamp, v string"
 
@@ -55,6 +55,23 @@ def test_resolving_a_run_log_equals_sequential_upserts(spark):
     want = canonical(state.collect())
     got = canonical(resolve_latest(stacked, ["k"]).collect())
     assert got == want
+    later = stacked.where(F.col("audit_updated_at") > F.lit(_t(1)))
+    assert canonical(resolve_over_base(log[0], later, ["k"]).collect()) == want
+
+
+def test_current_rows_of_the_first_run_are_not_shuffled(spark, tmp_path):
+    from quayside.plans.warehouse import Warehouse
+    from quayside.sources.tables import run_id
+
+    wh = Warehouse(spark, str(tmp_path))
+    for run, shippers in ((_t(1), [1, 2, 3]), (_t(2), [3, 4])):
+        rows = spark.createDataFrame([(str(k), k, f"shipper {k} of {run.hour}") for k in shippers], "sk_shipper string, code_shipper long, dsc_shipper_name string")
+        wh.table("gold_dim_shippers").commit(run_id(run), with_audit(rows, run))
+    current = wh.current("gold_dim_shippers")
+    assert {r.code_shipper: r.dsc_shipper_name[-1] for r in current.collect()} == {1: "1", 2: "1", 3: "2", 4: "2"}
+    plan = wh.current("gold_dim_shippers")._jdf.queryExecution().executedPlan().toString()
+    kept_rows = plan[plan.index("Union"):].split("BroadcastExchange")[0]
+    assert "FileScan" in kept_rows and "Exchange" not in kept_rows
 
 
 def test_checks_count_failures(spark):
