@@ -28,7 +28,8 @@ def with_skipped(history: DataFrame) -> DataFrame:
     """Mark the rows (``skipped``) that their load's extraction could not take.
 
     A load's mark is the greatest change time of the loads before it, cut to
-    whole seconds. The window runs over one row per load.
+    whole seconds. The window runs over one row per load, and every task gets
+    these few rows: a first load may hold most of the history.
     """
     loads = history.groupBy("landed_at").agg(F.max("updated_at").alias("latest"))
     before = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
@@ -37,11 +38,17 @@ def with_skipped(history: DataFrame) -> DataFrame:
         "landed_at", F.greatest(floor, F.date_trunc("second", F.max("latest").over(before))).alias("mark")
     )
     taken = F.date_trunc("second", "updated_at") > F.col("mark")
-    return history.join(marks, on="landed_at").select(
+    return history.join(F.broadcast(marks), on="landed_at").select(
         *history.columns, (~F.coalesce(taken, F.lit(False))).alias("skipped")
     )
 
 
+def _written(rows: DataFrame, label: str) -> DataFrame:
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def repair_skipped(
     wh: Warehouse, entity: Entity, bronze: BronzeTable, skipped: DataFrame, products: DataFrame, run_ts: dt.datetime
 ) -> DataFrame:
@@ -58,9 +65,9 @@ def repair_skipped(
     touched = rows.select(F.col(entity.key).alias("touched")).distinct()
     held = bronze.read().where(F.col(RUN) != rid).select(*columns)
     held = held.join(touched, held[entity.key].eqNullSafe(touched["touched"]), "left_semi")
-    folder = scratch_folder(wh.spark, "skipped")
-    rows.exceptAll(held).write.parquet(folder)
-    added = wh.spark.read.schema(rows.schema).parquet(folder)
+    # Written once, so that the whole of bronze is searched once and skipped rows are looked for once.
+    held = _written(held, "held")
+    added = _written(rows.exceptAll(held), "skipped")
     if not added.isEmpty():
         bronze.append(rid, added)
         before = current_versions(held, entity)

@@ -8,6 +8,7 @@ from quayside import jobs
 from quayside.entities import ORDER_DETAILS
 from quayside.functions.time import UTC
 from quayside.operators.incremental import changed_since
+from quayside.plans.repair import with_skipped
 from quayside.plans.silver import current_versions
 from quayside.plans.warehouse import FACT, Warehouse
 from quayside.session import scratch_folder
@@ -56,3 +57,15 @@ def test_landed_batches_are_compressed(spark, small, tmp_path):
     landed = scan_json(spark, path, ORDER_DETAILS)
     assert all(file.endswith(".json.gz") for file in landed.inputFiles())
     assert landed.count() == rows.count()
+
+
+def test_marking_skipped_rows_does_not_gather_a_load_in_one_task(spark, small):
+    history = RawZone(spark, small).bronze(ORDER_DETAILS)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for a table too large to be sent to every task
+    try:
+        plan = _plan(with_skipped(history))
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
