@@ -69,3 +69,11 @@ def test_marking_skipped_rows_does_not_gather_a_load_in_one_task(spark, small):
     finally:
         spark.conf.set(limit, before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_published_tables_are_compressed_well(spark, tmp_path):
+    from quayside.plans.nightly import publish_table
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS published_files")
+    rows = publish_table(spark, "published_files", f"numbers_{tmp_path.name}".replace("-", "_"), spark.range(10))
+    assert rows.count() == 10 and all(file.endswith(".zstd.parquet") for file in rows.inputFiles())
