@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.entities import Entity
 from quayside.sources.bronze import CREATED_DAY
@@ -22,6 +23,11 @@ def compact_history(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def history_schema(entity: Entity) -> T.StructType:
+    """The columns of a compacted table, which has no file to read them from while it has no rows."""
+    return T.StructType([*entity.bronze_schema.fields, T.StructField(CREATED_DAY, T.DateType())])
+
+
 def compact_bronze(history: DataFrame, entity: Entity, table: RunLogTable, run_ts: dt.datetime) -> DataFrame:
     """Rewrite a bronze table without repeated rows, partitioned by creation day.
 
