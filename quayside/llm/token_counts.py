@@ -33,6 +33,7 @@ from quayside.llm.common import LATIN, BoundedCache, byte_symbols
 # White space as the tokenizer's split pattern understands it.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+SINGLE_BREAK = re.compile(r"\S+\n\S+")
 SPACE_RUN = re.compile(rf"[{WHITE_SPACE}]{{2,}}")
 # The split pattern of byte-level BPE, applied here to Latin text only.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -61,6 +62,7 @@ class PrefixCounter:
         self.edge = lru_cache(200_000)(self._edge)
         self.stands = lru_cache(200_000)(self._stands)
         self.by_word = BoundedCache(self._word)
+        self.by_line_start = BoundedCache(self._line_start, 100_000)
 
     def counts(self, text: str) -> np.ndarray:
         """The token count of ``text[:i + 1]`` for every code point ``i``."""
@@ -70,13 +72,31 @@ class PrefixCounter:
 
     def _word(self, word: str) -> bytes:
         """Changes of the count over a word that follows a space."""
+        before, line, after = word.partition("\n")
+        # A single line break between words is a token of its own.
+        if line and SINGLE_BREAK.fullmatch(word) and not self.special.search(word):
+            return self.by_word[before] + ONE_MORE + self.by_line_start[after]
+        return self._letters("\u0120", word) or self._steps(" " + word)
+
+    def _line_start(self, word: str) -> bytes:
+        """Changes of the count over a word that follows a line break."""
+        return self._letters("", word) or self._steps(word)
+
+    def _letters(self, space: str, word: str) -> bytes | None:
+        """The changes for a word of Latin letters with at most one closing mark, None for others."""
+        if not word.isalpha():
+            if word[-1:].isascii() and word[:-1].isalpha():  # one closing mark is one more token
+                letters = self._letters(space, word[:-1]) if not space else self.by_word[word[:-1]]
+                return letters and letters + ONE_MORE
+            return None
         if word.isascii():
-            if word.isalpha():
-                counts = self._pretoken("\u0120" + word)
-                return array("h", map(sub, counts, [0, *counts])).tobytes()
-            if word[:-1].isalpha():  # one closing mark is one more token
-                return self.by_word[word[:-1]] + ONE_MORE
-        return self._steps(" " + word)
+            counts = self._pretoken(space + word)
+        elif LATIN.fullmatch(word):
+            by_byte = self._pretoken(space + byte_symbols(word))
+            counts = [by_byte[end - 1] for end in accumulate([1] * len(space) + [1 + (char > "\x7f") for char in word])]
+        else:
+            return None
+        return array("h", map(sub, counts, [0, *counts])).tobytes()
 
     def _steps(self, piece: str) -> bytes:
         """Changes of the count from one code point of a piece to the next."""
@@ -121,6 +141,8 @@ class PrefixCounter:
 
     def _pretoken(self, symbols: str) -> list[int]:
         """Prefix counts of one pretoken, one entry for each byte."""
+        if len(symbols) == 1:
+            return [1]
         last, counts = [""], [0]
         found, stands = 0, self.stands
         for at, token in self.tokens.iter(symbols):

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from quayside.llm.packing import Piece, cut_lengths, harmonic_sequences, pack_sequences, word_encoder
 from quayside.llm.queries import tokenizer_file, with_checksums
-from quayside.llm.token_counts import longest_prefix, prefix_counter, token_counts
+from quayside.llm.token_counts import PrefixCounter, longest_prefix, prefix_counter, token_counts
 
 PARTS = [
     "don't", "we're", " ", "  ", "\n", "\n\n", "\t", "it'll've", "<|endoftext|>", "<|endof", "ééà", "日本語", "🙂👍🏽",
@@ -35,6 +35,16 @@ def test_every_prefix_is_counted_as_the_library_does():
         assert counter.counts(text).tolist() == expected, repr(text)
 
 
+def test_accented_words_and_line_breaks_are_counted_without_splitting_by_the_full_pattern():
+    path = tokenizer_file("byte_bpe_50k.json")
+    library, counter = Tokenizer.from_file(path), PrefixCounter(path)
+    split, whole = [], counter._steps
+    counter._steps = lambda piece: split.append(piece) or whole(piece)
+    text = "Un \u00e9l\u00e8ve \u00e9tait l\u00e0.\n\u00c9t\u00e9, hiver\net No\u00ebl!"
+    assert counter.counts(text)[-1] == len(library.encode(text, add_special_tokens=False).ids)
+    assert split == ["Un"]
+
+
 def test_long_runs_take_linear_time_and_budgets_are_answered():
     counter = prefix_counter(tokenizer_file("byte_bpe_50k.json"))
     for text in ("a" * 50_000, " " * 50_000):
