@@ -7,9 +7,10 @@ hashes, and a text is finished as soon as no later visit can lower any slot.
 
 Signatures are cut into bands, and texts with an equal band share a bucket.
 Buckets only propose links; each link is confirmed on the full sets. In a
-bucket all members are compared with the best connected one first. Members that this
-leaves apart from it are compared with ever more of the others, so a group of
-near copies needs few comparisons and no link is missed.
+bucket all members are compared with the best connected one first. Members that
+this leaves apart from it meet the others by their rarest shingles, of which
+similar sets must share one. So a group of near copies needs few comparisons
+and no link is missed.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -31,8 +32,6 @@ BANDS, BAND_SLOTS = 32, 5
 SLOTS = 163
 # Shingles whose slots are filled at a time.
 BLOCK_SHINGLES = 1 << 18
-# Members of a bucket that the others are compared with in the first search after its smallest, and the growth.
-FIRST_PIVOTS, PIVOT_GROWTH = 8, 8
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Two keys of 64 bits tell the sets of any corpus apart.
 SET_SEEDS = np.uint64(1), np.uint64(2)
@@ -145,18 +144,18 @@ def sets_of(nodes: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def shared_buckets(sets: DataFrame) -> DataFrame:
-    """The members of every bucket that holds several sets: ``bucket``, ``node``, ``n_shingles``, ``size`` and ``first``.
+    """The members of every bucket that holds several sets: ``bucket``, ``node``, ``n_shingles``, ``first`` and ``smallest``.
 
-    ``first`` is the member that shares buckets with most others. The original
+    ``smallest`` is the least ``n_shingles`` in the bucket. ``first`` is the member that shares buckets with most others. The original
     of a group of near copies is alike to each of them, so it comes out here
     and connects the group in one comparison each.
     """
     members = sets.select(F.explode("bands").alias("bucket"), "node", "n_shingles")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(members.join(sizes, "bucket"), "buckets")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("n_shingles").alias("smallest"))
+    members = materialize(members.join(sizes.where("size > 1"), "bucket"), "buckets")
     shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
     first = members.join(shared, "node").groupBy("bucket").agg(F.max(F.struct("shared", "node"))["node"].alias("first"))
-    return members.join(first, "bucket")
+    return members.drop("size").join(first, "bucket")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -167,48 +166,58 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def may_be_similar(common: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` with at most ``common`` elements in common can be similar enough."""
+    return 100 * common >= percent * (a + b - common)
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each set that can be the rarest one it has in common with a similar set.
+
+    The result has ``shingle``, ``node``, ``n_shingles`` and ``rest``, the number of shingles from this one
+    on, in the order from rare to frequent and without those that no other set has.
+    """
+    each = sets.select("node", F.size("shingles").cast("long").alias("n_shingles"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = each.join(shared, "shingle").groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    rest = F.size("common") - F.col("place")
+    places = ordered.select("node", "n_shingles", "common", F.posexplode("common").alias("place", "one"))
+    return places.select("one.shingle", "node", "n_shingles", rest.alias("rest")).where(100 * F.col("rest") >= percent * F.col("n_shingles"))
+
+
 def similar_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all nodes that links of the given similarity connect."""
-    # Sets whose sizes differ too much cannot be similar enough.
-    alike = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     first = members.select(F.col("node").alias("first"), F.col("n_shingles").alias("first_shingles")).distinct()
+    smaller = F.least("n_shingles", "first_shingles")
     pairs = (
         members.where("node <> first").select("first", "node", "n_shingles").distinct().join(first, "first")
-        .where(alike(F.col("n_shingles"), F.col("first_shingles")))
+        .where(may_be_similar(smaller, F.col("n_shingles"), F.col("first_shingles"), percent))
         .select(F.col("first").alias("a"), F.col("node").alias("b"))
     )
     components = materialize(connected_components(confirmed(pairs, sets, percent)), "components")
-    # Each member has a place in its bucket by the hash of its node. Those before `done` were compared already.
-    place = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30) * F.col("size")
-    done, until = 0, FIRST_PIVOTS
-    while True:
-        label = lambda node: components.select(F.col("node").alias(node), F.col("component").alias(f"label_of_{node}"))
-        labelled = (
-            members.where((F.col("size") > 2) & (F.col("size") > done))
-            .join(label("node"), "node", "left").join(label("first"), "first", "left")
-            .select(
-                "bucket", "node", "n_shingles", place.alias("place"), F.coalesce("label_of_node", "node").alias("label"),
-                F.coalesce("label_of_first", "first").alias("first_label"), "first",
-            )
-        )
-        # Of two members in different components, at least one is apart from the bucket's first.
-        apart = materialize(labelled.where("label <> first_label").select("bucket", "node", "n_shingles", "label"), "apart")
-        if apart.isEmpty():
-            return components
-        pivots = labelled.where((F.col("place") >= done) & (F.col("place") < until) & (F.col("node") != F.col("first")))
-        pivots = pivots.select("bucket", *(F.col(c).alias(f"pivot_{c}") for c in ("node", "label", "n_shingles")))
-        pairs = (
-            apart.join(pivots, "bucket")
-            .where("label <> pivot_label")
-            .where(alike(F.col("n_shingles"), F.col("pivot_n_shingles")))
-            .select(F.least("node", "pivot_node").alias("a"), F.greatest("node", "pivot_node").alias("b"))
-            .distinct()
-        )
-        links = materialize(confirmed(pairs, sets, percent), "links")
-        if not links.isEmpty():
-            known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            components = materialize(connected_components(links.union(known)), "components")
-        done, until = until, until * PIVOT_GROWTH
+    label = lambda node: components.select(F.col("node").alias(node), F.col("component").alias(f"label_of_{node}"))
+    labelled = members.join(label("node"), "node", "left").join(label("first"), "first", "left")
+    # Of two members in different components, at least one is apart from the bucket's first.
+    is_apart = F.coalesce("label_of_node", "node") != F.coalesce("label_of_first", "first")
+    apart = materialize(labelled.where(is_apart).select("bucket", "node", "smallest"), "apart")
+    if apart.isEmpty():
+        return components
+    near_apart = members.join(apart.select("bucket").distinct(), "bucket", "left_semi").select("node").distinct()
+    rare = rare_shingles(sets.join(near_apart, "node", "left_semi"), percent)
+    rare = materialize(rare.join(label("node"), "node", "left").withColumn("label", F.coalesce("label_of_node", "node")), "rare-shingles")
+    seeking = (
+        rare.join(apart.groupBy("node").agg(F.min("smallest").alias("smallest")), "node")
+        .where(may_be_similar(F.col("rest"), F.col("n_shingles"), F.col("smallest"), percent))
+    )
+    others = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n_shingles", "rest", "label")))
+    pairs = (
+        seeking.join(others, "shingle").where("label <> other_label")
+        .where(may_be_similar(F.least("rest", "other_rest"), F.col("n_shingles"), F.col("other_n_shingles"), percent))
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+        .distinct()
+    )
+    links = confirmed(pairs, sets, percent).union(components.select("node", "component"))
+    return materialize(connected_components(links), "components")
 
 
 def similar_documents(

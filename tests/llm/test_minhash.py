@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm import minhash
 from quayside.llm.minhash import ShingleHasher, signatures, similar_documents
@@ -54,14 +55,37 @@ def test_components_equal_brute_force(spark, size):
 
 
 def test_members_meet_without_their_original_in_first_place(spark, monkeypatch):
-    """With one pivot at a time, a group that only its original connects takes several rounds."""
-    monkeypatch.setattr(minhash, "FIRST_PIVOTS", 1)
-    monkeypatch.setattr(minhash, "PIVOT_GROWTH", 3)
+    """A group that only its original connects is found as well if its buckets put another member first."""
+    shared_buckets = minhash.shared_buckets
+
+    def with_last_node_first(sets):
+        members = shared_buckets(sets).drop("first")
+        return members.join(members.groupBy("bucket").agg(F.max("node").alias("first")), "bucket")
+
+    monkeypatch.setattr(minhash, "shared_buckets", with_last_node_first)
     rows = families()
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: r.component_id for r in similar_documents(docs, shingle=2).collect()} == expected(rows, 2, 80)
 
 
+def test_comparisons_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
+    """Invented copies of one text, many of them edited too much to be similar to it or to each other."""
+    rng = random.Random(11)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+    rows = [(0, " ".join(original)), *((i, edited(rng, original, 2 + i % 12)) for i in range(1, 400))]
+    confirmed, compared = minhash.confirmed, []
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return confirmed(pairs, *args)
+
+    monkeypatch.setattr(minhash, "confirmed", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar_documents(docs, shingle=2).collect()} == expected(rows, 2, 80)
+    assert compared[0] <= minhash.BANDS * len(rows)  # with the first of each bucket
+    assert sum(compared[1:]) < len(rows)
+
+
 def test_null_and_repeated_ids_and_empty_tables(spark):
     rows = [(None, "a b c"), (3, "a b c"), (3, "a b c"), (None, None), (None, "d e"), (4, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
